@@ -125,10 +125,9 @@ def stats_defaults(df: DataFrame) -> DataFrame:
 def json_encode(df: DataFrame, key: str = "key") -> DataFrame:
     """Publishable rows: ``key`` as text and every column as compact JSON.
 
-    Null fields are omitted and timestamps are ISO-8601 UTC with milliseconds
-    and 'Z' (years past 9999 with a leading '+').  The key column is repeated
-    inside the value, first.
+    The value holds all columns in their DataFrame order, the key column
+    included.  Null fields are omitted and timestamps are ISO-8601 UTC with
+    milliseconds and 'Z' (years past 9999 with a leading '+').
     """
-    cols = [key] + [c for c in df.columns if c != key]
-    value = F.to_json(F.struct(*cols), JSON_OPTIONS)
+    value = F.to_json(F.struct(*df.columns), JSON_OPTIONS)
     return df.select(F.col(key).cast("string").alias("key"), value.alias("value"))
