@@ -27,8 +27,11 @@ from loginpulse.schemas import (
 #: Parse and print timestamps in UTC whatever the session time zone.
 JSON_OPTIONS = {"timeZone": "UTC"}
 
-#: Columns kept beside a decoded payload to identify the message.
-MESSAGE_ID = {"partition": F.col("partition"), "offset": F.col("offset")}
+
+def message_id() -> dict[str, Column]:
+    """Columns kept beside a decoded payload to identify the message."""
+    return {"partition": F.col("partition"), "offset": F.col("offset")}
+
 
 _PAYLOAD = "_payload"
 
@@ -63,7 +66,7 @@ def decode_payload(
     check_payload_schema(schema)
     if fields is not None:
         schema = only_fields(schema, fields)
-    keep = dict(MESSAGE_ID if keep is None else keep)
+    keep = dict(message_id() if keep is None else keep)
     payload = F.from_json(utf8_text("value"), schema, JSON_OPTIONS).alias(_PAYLOAD)
     head = [c.alias(n) for n, c in keep.items()] + [utf8_text("key").alias("key")]
     parsed = df.select(*head, payload)
@@ -95,7 +98,7 @@ def stats_decode(df: DataFrame, *, keep=None, payload_key: bool = False) -> Data
     schema = window_stats_schema()
     if not payload_key:
         schema = without_fields(schema, "key")
-    keep = dict(MESSAGE_ID if keep is None else keep)
+    keep = dict(message_id() if keep is None else keep)
     payload = F.from_json(utf8_text("value"), schema, JSON_OPTIONS).alias(_PAYLOAD)
     head = [c.alias(n) for n, c in keep.items()] + [utf8_text("key").alias("message_key")]
     p = F.col(_PAYLOAD)

@@ -160,3 +160,12 @@ def state_window_series(stats: DataFrame, states: DataFrame, slide_seconds: int
         (F.col("window_start") + F.expr(f"INTERVAL {int(length_seconds)} SECONDS")).alias("window_end"),
         F.coalesce("visits", F.lit(0)).cast("long").alias("visits"),
     )
+
+
+def visit_map(stats: DataFrame, states: DataFrame) -> DataFrame:
+    """Dashboard map rows: every state plus every other locale seen, with ``mapped``.
+
+    Output: ``locale``, ``mapped``, ``visits``, ``devices``; states without
+    stats get zeros.
+    """
+    return locale_totals_with_states(stats, states).select("locale", "mapped", "visits", "devices")
