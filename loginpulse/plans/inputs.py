@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginpulse.operators.records import clean_login_decode, raw_login_decode, stats_decode, stats_defaults
-from loginpulse.sources.tables import read_table
+from loginpulse.sources.tables import read_table, spread_narrow_scan
 
 LOGIN_TOPIC = "login_topic"
 CLEAN_TOPIC = "clean_topic"
@@ -15,13 +15,27 @@ STATES = "us_states"
 TOPICS = (LOGIN_TOPIC, CLEAN_TOPIC, STATS_TOPIC)
 
 
-def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+#: Topics whose volume grows with logins; the stats topic is bounded by
+#: windows x locales and stays small whatever the login volume.
+GROWING_TOPICS = (LOGIN_TOPIC, CLEAN_TOPIC)
+
+
+def topic(spark: SparkSession, tables_dir: str, name: str, spread: bool | None = None) -> DataFrame:
+    """A topic dump.
+
+    With ``spread`` (default: for the login and clean topics) a scan narrower
+    than the cluster is spread before JSON decoding, see
+    :func:`loginpulse.sources.tables.spread_narrow_scan`.
+    """
+    df = read_table(spark, tables_dir, name)
+    if spread is None:
+        spread = name in GROWING_TOPICS
+    return spread_narrow_scan(df) if spread else df
 
 
 def all_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three topic dumps as one envelope DataFrame."""
-    frames = [topic(spark, tables_dir, name) for name in TOPICS]
+    """The three topic dumps as one envelope DataFrame (no decoding, so no spreading)."""
+    frames = [topic(spark, tables_dir, name, spread=False) for name in TOPICS]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

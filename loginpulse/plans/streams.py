@@ -56,12 +56,12 @@ def clean_logins_restart(spark: SparkSession, tables_dir: str, batch_size: int =
     """
     work = job_folder(spark, "clean-logins-restart")
     landed = f"{work}/landed"
-    land_topic(inputs.topic(spark, tables_dir, inputs.LOGIN_TOPIC), landed, batch_size)
+    land_topic(inputs.topic(spark, tables_dir, inputs.LOGIN_TOPIC, spread=False), landed, batch_size)
     source = TopicSource.from_folder(landed, max_files_per_trigger=1)
     sink = TopicSink(folder=f"{work}/clean")
     checkpoint = f"{work}/checkpoint"
 
-    first = jobs.start_clean_logins(spark, source, sink, checkpoint, trigger=Trigger(available_now=False, processing_time="1 second"))
+    first = jobs.start_clean_logins(spark, source, sink, checkpoint, trigger=Trigger(available_now=False))
     try:
         while first.isActive and not first.recentProgress:
             first.awaitTermination(0.2)
@@ -134,7 +134,7 @@ def visits_from_offsets(spark: SparkSession, tables_dir: str, starting_offsets:
     Without ``starting_offsets`` the job starts from the middle of each
     partition's retained range, the drill used to check a partial replay.
     """
-    stats_topic = inputs.topic(spark, tables_dir, inputs.STATS_TOPIC)
+    stats_topic = inputs.topic(spark, tables_dir, inputs.STATS_TOPIC, spread=False)
     if starting_offsets is None:
         starting_offsets = midpoint_offsets(topic_ops.partition_offsets(stats_topic))
     work = job_folder(spark, "visits-from-offsets")

@@ -30,4 +30,4 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_replay(spark: SparkSession, tables_dir: str, name: str = inputs.STATS_TOPIC) -> DataFrame:
     """Display lines of one topic from its earliest offset; nothing is committed."""
-    return topics.display_lines(inputs.topic(spark, tables_dir, name))
+    return topics.display_lines(inputs.topic(spark, tables_dir, name, spread=False))

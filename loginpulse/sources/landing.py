@@ -11,11 +11,13 @@ def land_topic(topic: DataFrame, folder: str, max_records_per_file: int) -> None
 
     A file stream reading the folder with ``maxFilesPerTrigger=1`` then sees
     micro-batches of at most ``max_records_per_file`` messages, the file-form
-    counterpart of Kafka's ``maxOffsetsPerTrigger``.  Range partitioning keeps
-    each file to a contiguous offset range of one topic partition; the sort
-    happens in parallel, never on the driver.
+    counterpart of Kafka's ``maxOffsetsPerTrigger``.  The rows are
+    range-partitioned into about ``count / N`` parts so files come out close
+    to N rows, each a contiguous offset range; the sort happens in parallel,
+    never on the driver.
     """
-    ordered = topic.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+    files = max(1, -(-topic.count() // int(max_records_per_file)))
+    ordered = topic.repartitionByRange(files, "partition", "offset").sortWithinPartitions("partition", "offset")
     ordered.write.mode("errorifexists").option("maxRecordsPerFile", int(max_records_per_file)).parquet(folder)
 
 
