@@ -33,9 +33,6 @@ def message_id() -> dict[str, Column]:
     return {"partition": F.col("partition"), "offset": F.col("offset")}
 
 
-_PAYLOAD = "_payload"
-
-
 def envelope_decode(df: DataFrame) -> DataFrame:
     """Message key and value as UTF-8 text; broker metadata dropped."""
     return df.select(utf8_text("key").alias("key"), utf8_text("value").alias("value"))
@@ -50,6 +47,18 @@ def check_payload_schema(schema: T.StructType) -> None:
         )
 
 
+def parsed_fields(text: Column, schema: T.StructType) -> Column:
+    """A generator yielding the payload's fields as columns, one row per message.
+
+    ``from_json`` sits inside a one-element ``inline``, so later filters on
+    payload fields (``user_id IS NOT NULL``, ``timestamp IS NOT NULL``) stay
+    above it: pushed below a plain projection they would repeat the JSON
+    parse, the most expensive step of every job.  A null or unreadable value
+    still yields one row, with null fields.
+    """
+    return F.inline(F.array(F.from_json(text, schema, JSON_OPTIONS)))
+
+
 def decode_payload(
     df: DataFrame,
     schema: T.StructType,
@@ -67,10 +76,8 @@ def decode_payload(
     if fields is not None:
         schema = only_fields(schema, fields)
     keep = dict(message_id() if keep is None else keep)
-    payload = F.from_json(utf8_text("value"), schema, JSON_OPTIONS).alias(_PAYLOAD)
     head = [c.alias(n) for n, c in keep.items()] + [utf8_text("key").alias("key")]
-    parsed = df.select(*head, payload)
-    return parsed.select(*keep.keys(), "key", *[F.col(f"{_PAYLOAD}.{f}").alias(f) for f in schema.fieldNames()])
+    return df.select(*head, parsed_fields(utf8_text("value"), schema))
 
 
 def raw_login_decode(df: DataFrame, *, keep=None, fields=None, schema: T.StructType | None = None) -> DataFrame:
@@ -99,19 +106,18 @@ def stats_decode(df: DataFrame, *, keep=None, payload_key: bool = False) -> Data
     if not payload_key:
         schema = without_fields(schema, "key")
     keep = dict(message_id() if keep is None else keep)
-    payload = F.from_json(utf8_text("value"), schema, JSON_OPTIONS).alias(_PAYLOAD)
     head = [c.alias(n) for n, c in keep.items()] + [utf8_text("key").alias("message_key")]
-    p = F.col(_PAYLOAD)
+    parsed = df.select(*head, parsed_fields(utf8_text("value"), schema))
     cols = [
-        p["window"]["start"].alias("window_start"),
-        p["window"]["end"].alias("window_end"),
-        p["locale"].alias("locale"),
-        p["unique_users"].alias("unique_users"),
-        p["distinct_devices"].alias("distinct_devices"),
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "locale",
+        "unique_users",
+        "distinct_devices",
     ]
     if payload_key:
-        cols.append(p["key"].alias("payload_key"))
-    return df.select(*head, payload).select(*keep.keys(), "message_key", *cols)
+        cols.append(F.col("key").alias("payload_key"))
+    return parsed.select(*keep.keys(), "message_key", *cols)
 
 
 def stats_defaults(df: DataFrame) -> DataFrame:

@@ -148,11 +148,9 @@ def state_window_series(stats: DataFrame, states: DataFrame, slide_seconds: int
     codes = states.select("locale")
     state_rows = stats.where(F.col("window_start").isNotNull()).join(codes, "locale", "left_semi")
     visits = state_rows.groupBy("locale", "window_start").agg(F.sum("unique_users").alias("visits"))
-    bounds = state_rows.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = state_rows.select(F.struct(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))).scalar()
     step = F.expr(f"INTERVAL {int(slide_seconds)} SECONDS")
-    grid = codes.select("locale", F.explode(F.sequence(lo, hi, step)).alias("window_start"))
+    grid = codes.select("locale", F.explode(F.sequence(bounds["lo"], bounds["hi"], step)).alias("window_start"))
     series = grid.join(visits, ["locale", "window_start"], "left")
     return series.select(
         "locale",

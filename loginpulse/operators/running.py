@@ -79,6 +79,8 @@ def running_aggregate(
     inside = Window.partitionBy(*parts, _BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, upper)
     rows = rows.withColumns({f"_in_{out}": _AGGS[fn](src).over(inside) for out, (src, fn) in measures.items()})
 
+    # Bucket totals come from the windowed rows, so both branches of the join
+    # below read the same shuffle output and the input is computed once.
     totals = rows.groupBy(*parts, _BUCKET).agg(
         *[_AGGS[fn](src).alias(f"_tot_{out}") for out, (src, fn) in measures.items()]
     )
@@ -88,6 +90,9 @@ def running_aggregate(
         F.col(_BUCKET).alias("_p_bucket"),
         *[_AGGS[fn](f"_tot_{out}").over(before).alias(f"_carry_{out}") for out, (src, fn) in measures.items()],
     )
+    if not parts:
+        # One carry row per bucket: a table of known, small size.
+        carry = F.broadcast(carry)
     cond = [rows[_BUCKET] == carry["_p_bucket"]] + [rows[p].eqNullSafe(carry[f"_p_{p}"]) for p in parts]
     joined = rows.join(carry, cond, "left")
 
