@@ -59,6 +59,17 @@ def parsed_fields(text: Column, schema: T.StructType) -> Column:
     return F.inline(F.array(F.from_json(text, schema, JSON_OPTIONS)))
 
 
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add ``columns`` so that later filters on them do not recompute them.
+
+    Spark pushes a filter on a derived column below the projection that
+    derives it, evaluating the expression twice; computing the columns inside
+    a one-row ``inline`` generator keeps such filters above it.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def decode_payload(
     df: DataFrame,
     schema: T.StructType,
