@@ -40,9 +40,9 @@ def mark_states(df: DataFrame, states: DataFrame, locale: str = "locale", flag:
     A left join against the small state dimension; the planner broadcasts it
     when its measured size is under the broadcast threshold.
     """
-    codes = states.select(F.col("locale").alias("_state"), F.lit(True).alias("_is_state"))
-    joined = df.join(codes, df[locale] == codes["_state"], "left")
-    return joined.withColumn(flag, F.coalesce(F.col("_is_state"), F.lit(False))).drop("_state", "_is_state")
+    codes = states.select(F.col("locale").alias("_state_code"), F.lit(True).alias("_state_hit"))
+    joined = df.join(codes, df[locale] == codes["_state_code"], "left")
+    return joined.withColumn(flag, F.coalesce(F.col("_state_hit"), F.lit(False))).drop("_state_code", "_state_hit")
 
 
 def locale_totals_with_states(stats: DataFrame, states: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginpulse.functions.text import utf8_text
@@ -86,3 +86,30 @@ def arrival_lag_quantiles(rows: DataFrame, group: str = "locale", accuracy: int
     return agg.select(
         group, "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")
     )
+
+
+def freshness(events: DataFrame, now=None, ahead: str = "5 minutes") -> DataFrame:
+    """Per topic: newest arrival, newest plausible event time and how far behind they are.
+
+    ``events`` holds ``topic``, ``broker_time`` and ``event_time`` (each
+    topic's own notion of event time).  Event times more than ``ahead`` past
+    their arrival are ignored as implausible.  ``broker_age_seconds`` is the
+    time from the topic's newest arrival to ``now`` (a timestamp column or
+    literal), by default the newest arrival on any topic, so a stalled stage
+    stands out.
+    """
+    plausible = F.col("event_time") <= F.col("broker_time") + F.expr(f"INTERVAL {ahead}")
+    per = events.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.max("broker_time").alias("last_broker_time"),
+        F.max(F.when(plausible, F.col("event_time"))).alias("last_event_time"),
+    )
+    clock = F.max("last_broker_time").over(Window.partitionBy()) if now is None else now
+    return per.select(
+        "topic",
+        "messages",
+        "last_broker_time",
+        "last_event_time",
+        seconds_between("last_broker_time", "last_event_time").alias("event_lag_seconds"),
+        seconds_between(clock, "last_broker_time").alias("broker_age_seconds"),
+    )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loginpulse.functions.times import epoch_to_timestamp
 from loginpulse.operators import quality, topics
 from loginpulse.plans import inputs
 
@@ -31,3 +33,27 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_replay(spark: SparkSession, tables_dir: str, name: str = inputs.STATS_TOPIC) -> DataFrame:
     """Display lines of one topic from its earliest offset; nothing is committed."""
     return topics.display_lines(inputs.topic(spark, tables_dir, name, spread=False))
+
+
+def topic_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest arrival and newest event time per topic, and how stale each topic is.
+
+    Event time is the epoch time of raw logins, the ISO time of clean logins
+    and the window end of stats records.
+    """
+    keep = inputs.with_broker_time(topic=F.col("topic"))
+    raw = inputs.raw_logins(spark, tables_dir, keep=keep, fields=("timestamp",))
+    clean = inputs.clean_logins(spark, tables_dir, keep=keep, fields=("timestamp",))
+    stats = inputs.stats_records(spark, tables_dir, keep=keep, defaults=False)
+    events = (
+        raw.select("topic", "broker_time", epoch_to_timestamp("timestamp").alias("event_time"))
+        .unionByName(clean.select("topic", "broker_time", F.col("timestamp").alias("event_time")))
+        .unionByName(stats.select("topic", "broker_time", F.col("window_end").alias("event_time")))
+    )
+    return topics.freshness(events)
+
+
+def login_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of data-quality counts over the raw login topic."""
+    topic = inputs.topic(spark, tables_dir, inputs.LOGIN_TOPIC)
+    return quality.quality_summary(topic, inputs.states(spark, tables_dir))
