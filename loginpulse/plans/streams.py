@@ -146,3 +146,18 @@ def visits_from_offsets(spark: SparkSession, tables_dir: str, starting_offsets:
     if snapshot is None:
         return spark.createDataFrame([], "locale STRING, visits BIGINT, devices BIGINT, messages BIGINT")
     return snapshot.select("locale", "visits", "devices", "messages")
+
+
+def stats_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-arrival dedup of the stats topic run as a stream; returns the final table."""
+    work = job_folder(spark, "stats-dedup")
+    table = f"{work}/table"
+    source = TopicSource.from_table(tables_dir, inputs.STATS_TOPIC)
+    _run(jobs.start_stats_dedup(spark, source, table, f"{work}/checkpoint"))
+    snapshot = read_snapshot(spark, table)
+    columns = ["partition", "offset", "window_start", "window_end", "locale", "unique_users", "distinct_devices"]
+    if snapshot is None:
+        return spark.createDataFrame(
+            [], "partition INT, offset BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, locale STRING, unique_users BIGINT, distinct_devices BIGINT"
+        )
+    return snapshot.select(*columns)

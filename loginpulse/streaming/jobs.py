@@ -30,7 +30,7 @@ from loginpulse.operators.records import (
 from loginpulse.operators.windows import RSD, SLIDE, WATERMARK, WINDOW, window_stats
 from loginpulse.schemas import CLEAN_LOGIN_FILE, RAW_LOGIN_FILE, load_schema
 from loginpulse.sources.topics import TopicSink, TopicSource
-from loginpulse.streaming.snapshots import upsert_snapshot, write_snapshot
+from loginpulse.streaming.snapshots import read_snapshot, upsert_snapshot, write_snapshot
 
 
 @dataclass(frozen=True)
@@ -335,3 +335,32 @@ def start_clean_login_archive(
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(folder).select(*ARCHIVE_COLUMNS)
+
+
+def start_stats_dedup(
+    spark: SparkSession,
+    source: TopicSource,
+    table: str,
+    checkpoint: str,
+    *,
+    trigger: Trigger = Trigger(),
+) -> StreamingQuery:
+    """Keep the first-arriving stats record per (window, locale) as a table.
+
+    Each micro-batch reduces its rows to first arrivals, merges them with
+    the previous snapshot (the earlier arrival wins) and writes a new
+    snapshot, so the final table is the same whatever the batch boundaries and
+    a replayed batch changes nothing.  The table is bounded by windows x
+    locales, like the stats topic itself.
+    """
+    keep = {"partition": F.col("partition"), "offset": F.col("offset"), "broker_time": F.col("timestamp")}
+    rows = stats_defaults(stats_decode(source.read_stream(spark), keep=keep)).drop("message_key")
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        firsts = rollups.first_arrivals(batch)
+        prev = read_snapshot(spark, table, before=epoch_id, schema=firsts.schema)
+        merged = firsts if prev is None else rollups.first_arrivals(prev.unionByName(firsts)).select(*firsts.columns)
+        write_snapshot(merged, table, epoch_id)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return trigger.apply(writer).start()

@@ -170,3 +170,19 @@ def test_state_totals_upsert_equals_batch_totals(spark, sf001):
     table = streams.state_totals_upsert(spark, sf001).select("locale", "visits", "devices", "messages")
     batch = visits_by_locale(spark, sf001)
     assert table.exceptAll(batch).count() == 0 and batch.exceptAll(table).count() == 0
+
+
+def test_stats_dedup_stream_equals_batch_across_batches(spark, sf0001):
+    from loginpulse.plans.dashboard import stats_dedup
+    from loginpulse.sources.landing import land_topic
+    from loginpulse.streaming.snapshots import read_snapshot
+
+    work = _work(spark, "test-dedup")
+    land_topic(spark.read.parquet(f"{sf0001}/stats_topic.parquet"), f"{work}/in", 3000)
+    source = TopicSource.from_folder(f"{work}/in", max_files_per_trigger=1)
+    q = jobs.start_stats_dedup(spark, source, f"{work}/table", f"{work}/ck")
+    q.awaitTermination()
+    assert len([p for p in q.recentProgress if p["numInputRows"]]) > 1
+    streamed = read_snapshot(spark, f"{work}/table").select(*stats_dedup(spark, sf0001).columns)
+    batch = stats_dedup(spark, sf0001)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
