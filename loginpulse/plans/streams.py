@@ -22,6 +22,13 @@ from loginpulse.streaming.jobs import DashboardTables, Trigger
 from loginpulse.streaming.snapshots import read_snapshot
 
 
+def _cores(spark: SparkSession) -> int | None:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions expose no SparkContext
+        return None
+
+
 def _run(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -41,7 +48,7 @@ def clean_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaning job over the raw login topic; returns the published ``key``, ``value``."""
     work = job_folder(spark, "clean-logins")
     sink = TopicSink(folder=f"{work}/clean")
-    source = TopicSource.from_table(tables_dir, inputs.LOGIN_TOPIC)
+    source = TopicSource.from_table(tables_dir, inputs.LOGIN_TOPIC, spread=_cores(spark))
     _run(jobs.start_clean_logins(spark, source, sink, f"{work}/checkpoint"))
     return sink.read(spark)
 
@@ -57,7 +64,7 @@ def clean_logins_restart(spark: SparkSession, tables_dir: str, batch_size: int =
     work = job_folder(spark, "clean-logins-restart")
     landed = f"{work}/landed"
     land_topic(inputs.topic(spark, tables_dir, inputs.LOGIN_TOPIC, spread=False), landed, batch_size)
-    source = TopicSource.from_folder(landed, max_files_per_trigger=1)
+    source = TopicSource.from_folder(landed, max_files_per_trigger=1, spread=_cores(spark))
     sink = TopicSink(folder=f"{work}/clean")
     checkpoint = f"{work}/checkpoint"
 
@@ -77,7 +84,7 @@ def clean_login_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean logins landed as Parquet partitioned by event date and hour."""
     work = job_folder(spark, "clean-login-archive")
     folder = f"{work}/archive"
-    source = TopicSource.from_table(tables_dir, inputs.CLEAN_TOPIC)
+    source = TopicSource.from_table(tables_dir, inputs.CLEAN_TOPIC, spread=_cores(spark))
     _run(jobs.start_clean_login_archive(spark, source, folder, f"{work}/checkpoint"))
     return jobs.read_archive(spark, folder)
 
@@ -86,7 +93,7 @@ def login_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stats job over the clean topic; returns the closed windows it published."""
     work = job_folder(spark, "login-stats")
     sink = TopicSink(folder=f"{work}/stats")
-    source = TopicSource.from_table(tables_dir, inputs.CLEAN_TOPIC)
+    source = TopicSource.from_table(tables_dir, inputs.CLEAN_TOPIC, spread=_cores(spark))
     _run(jobs.start_login_stats(spark, source, sink, f"{work}/checkpoint"))
     return published_stats(spark, sink)
 
@@ -111,9 +118,9 @@ def end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = TopicSink(folder=f"{work}/clean")
     stats = TopicSink(folder=f"{work}/stats")
     tables = DashboardTables(f"{work}/tables")
-    raw = TopicSource.from_table(tables_dir, inputs.LOGIN_TOPIC)
+    raw = TopicSource.from_table(tables_dir, inputs.LOGIN_TOPIC, spread=_cores(spark))
     _run(jobs.start_clean_logins(spark, raw, clean, f"{work}/checkpoints/clean"))
-    _run(jobs.start_login_stats(spark, TopicSource.from_sink(clean), stats, f"{work}/checkpoints/stats"))
+    _run(jobs.start_login_stats(spark, TopicSource.from_sink(clean, spread=_cores(spark)), stats, f"{work}/checkpoints/stats"))
     states = inputs.states(spark, tables_dir)
     _run(jobs.start_dashboard_feed(spark, TopicSource.from_sink(stats), states, tables, f"{work}/checkpoints/dashboard"))
     return tables.feed(spark)

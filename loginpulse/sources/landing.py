@@ -16,7 +16,10 @@ def land_topic(topic: DataFrame, folder: str, max_records_per_file: int) -> None
     to N rows, each a contiguous offset range; the sort happens in parallel,
     never on the driver.
     """
-    files = max(1, -(-topic.count() // int(max_records_per_file)))
+    # Range bounds come from a sample, so aim parts at 90 % of the cap; the
+    # per-file cap still holds for any part that comes out larger.
+    target = max(1, int(max_records_per_file * 0.9))
+    files = max(1, -(-topic.count() // target))
     ordered = topic.repartitionByRange(files, "partition", "offset").sortWithinPartitions("partition", "offset")
     ordered.write.mode("errorifexists").option("maxRecordsPerFile", int(max_records_per_file)).parquet(folder)
 
