@@ -4,9 +4,8 @@ from pyspark.sql import functions as F
 
 from loginpulse.operators import quality, topics
 from loginpulse.operators.records import raw_login_decode
-from loginpulse.schemas import LOGIN_FIELDS
+from loginpulse.schemas import ENVELOPE, LOGIN_FIELDS
 from tests.helpers import envelope_df, envelope_rows
-from loginpulse.schemas import ENVELOPE
 
 STATES = ["CA", "TX", "NY"]
 

@@ -10,9 +10,6 @@ STATES = ["AK", "AL", "AR", "AZ", "CA", "CO", "CT", "DE", "FL", "GA", "HI", "IA"
           "ME", "MI", "MN", "MO", "MS", "MT", "NC", "ND", "NE", "NH", "NJ", "NM", "NV", "NY", "OH", "OK", "OR", "PA", "RI", "SC",
           "SD", "TN", "TX", "UT", "VA", "VT", "WA", "WI", "WV", "WY"]
 
-SCHEMA = "partition int, offset long, broker_time timestamp, window_start timestamp, window_end timestamp, locale string, unique_users long, distinct_devices long"
-
-
 def _states(spark):
     return spark.createDataFrame([(s, f"State {s}") for s in STATES], "locale string, state_name string")
 

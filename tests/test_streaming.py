@@ -1,6 +1,5 @@
 import os
 import time
-import uuid
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -11,7 +10,7 @@ from loginpulse.plans import inputs, streams
 from loginpulse.sources.topics import TopicSink, TopicSource
 from loginpulse.sources.workspace import job_folder
 from loginpulse.streaming import jobs
-from loginpulse.streaming.jobs import DashboardTables, Trigger
+from loginpulse.streaming.jobs import DashboardTables
 from loginpulse.streaming.snapshots import read_snapshot, upsert_snapshot
 from tests.helpers import clean_value, stats_value
 
