@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginpulse.operators import topics as topic_ops
-from loginpulse.operators.records import stats_decode
+from loginpulse.operators.records import envelope_decode, stats_decode
 from loginpulse.plans import inputs
 from loginpulse.sources.landing import land_topic, midpoint_offsets
 from loginpulse.sources.topics import TopicSink, TopicSource
@@ -47,10 +47,10 @@ def published_stats(spark: SparkSession, sink: TopicSink) -> DataFrame:
 def clean_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaning job over the raw login topic; returns the published ``key``, ``value``."""
     work = job_folder(spark, "clean-logins")
-    sink = TopicSink(folder=f"{work}/clean")
+    sink = TopicSink(folder=f"{work}/clean", topic="logins.clean")
     source = TopicSource.from_table(tables_dir, inputs.LOGIN_TOPIC, spread=_cores(spark))
     _run(jobs.start_clean_logins(spark, source, sink, f"{work}/checkpoint"))
-    return sink.read(spark)
+    return envelope_decode(sink.read(spark))
 
 
 def clean_logins_restart(spark: SparkSession, tables_dir: str, batch_size: int = 10_000) -> DataFrame:
@@ -65,7 +65,7 @@ def clean_logins_restart(spark: SparkSession, tables_dir: str, batch_size: int =
     landed = f"{work}/landed"
     land_topic(inputs.topic(spark, tables_dir, inputs.LOGIN_TOPIC, spread=False), landed, batch_size)
     source = TopicSource.from_folder(landed, max_files_per_trigger=1, spread=_cores(spark))
-    sink = TopicSink(folder=f"{work}/clean")
+    sink = TopicSink(folder=f"{work}/clean", topic="logins.clean")
     checkpoint = f"{work}/checkpoint"
 
     first = jobs.start_clean_logins(spark, source, sink, checkpoint, trigger=Trigger(available_now=False))
@@ -77,7 +77,7 @@ def clean_logins_restart(spark: SparkSession, tables_dir: str, batch_size: int =
     if first.exception() is not None:
         raise RuntimeError(f"streaming query failed: {first.exception()}")
     _run(jobs.start_clean_logins(spark, source, sink, checkpoint))
-    return sink.read(spark)
+    return envelope_decode(sink.read(spark))
 
 
 def clean_login_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def clean_login_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def login_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stats job over the clean topic; returns the closed windows it published."""
     work = job_folder(spark, "login-stats")
-    sink = TopicSink(folder=f"{work}/stats")
+    sink = TopicSink(folder=f"{work}/stats", topic="logins.stats")
     source = TopicSource.from_table(tables_dir, inputs.CLEAN_TOPIC, spread=_cores(spark))
     _run(jobs.start_login_stats(spark, source, sink, f"{work}/checkpoint"))
     return published_stats(spark, sink)
@@ -115,8 +115,8 @@ def end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     what the previous stage published.
     """
     work = job_folder(spark, "end-to-end")
-    clean = TopicSink(folder=f"{work}/clean")
-    stats = TopicSink(folder=f"{work}/stats")
+    clean = TopicSink(folder=f"{work}/clean", topic="logins.clean")
+    stats = TopicSink(folder=f"{work}/stats", topic="logins.stats")
     tables = DashboardTables(f"{work}/tables")
     raw = TopicSource.from_table(tables_dir, inputs.LOGIN_TOPIC, spread=_cores(spark))
     _run(jobs.start_clean_logins(spark, raw, clean, f"{work}/checkpoints/clean"))

@@ -26,9 +26,6 @@ ENVELOPE = T.StructType(
     ]
 )
 
-#: What a job publishes: the message key and the JSON value, as text.
-PUBLISHED = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
-
 RAW_LOGIN_FILE = "raw_login.json"
 CLEAN_LOGIN_FILE = "clean_login.json"
 WINDOW_STATS_FILE = "window_stats.json"

@@ -83,7 +83,7 @@ def start_clean_logins(
     resumes where the last committed batch ended; a folder sink commits each
     batch's files exactly once, a Kafka sink at least once.
     """
-    out = cleaned_stream(source.read_stream(spark), schema_location)
+    out = sink.publishable(cleaned_stream(source.read_stream(spark), schema_location))
     writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -129,6 +129,7 @@ def start_login_stats(
     is fixed by ``spark.sql.shuffle.partitions`` at the first start.
     """
     out = stats_stream(source.read_stream(spark), schema_location=schema_location, window=window, slide=slide, watermark=watermark, rsd=rsd)
+    out = sink.publishable(out)
     writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
