@@ -153,7 +153,12 @@ def locale_rollup_stream(stats_topic: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DashboardTables:
-    """Folders of the dashboard's tables, each rewritten per micro-batch."""
+    """Folders of the dashboard's tables, each kept as numbered snapshots.
+
+    Every micro-batch writes a new version of each table; readers take the
+    newest complete version (:meth:`read`), so they never see a table half
+    rewritten, and a replayed batch rewrites the same version.
+    """
 
     root: str
 
@@ -173,28 +178,35 @@ class DashboardTables:
     def latest(self) -> str:
         return f"{self.root}/latest"
 
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The newest version of ``table`` (``map``, ``unmapped``, ``totals`` or ``latest``)."""
+        snapshot = read_snapshot(spark, getattr(self, table))
+        if snapshot is None:
+            raise FileNotFoundError(f"no {table} table written under {self.root} yet")
+        return snapshot
+
     def feed(self, spark: SparkSession) -> DataFrame:
         """Map and unmapped rows as one table: ``locale``, ``mapped``, ``visits``, ``devices``."""
-        mapped = spark.read.parquet(self.map).select("locale", F.lit(True).alias("mapped"), "visits", "devices")
-        other = spark.read.parquet(self.unmapped).select("locale", F.lit(False).alias("mapped"), "visits", "devices")
+        mapped = self.read(spark, "map").select("locale", F.lit(True).alias("mapped"), "visits", "devices")
+        other = self.read(spark, "unmapped").select("locale", F.lit(False).alias("mapped"), "visits", "devices")
         return mapped.unionByName(other)
 
 
-def write_dashboard(totals: DataFrame, states: DataFrame, tables: DashboardTables) -> None:
-    """Rewrite the four dashboard tables from complete per-locale totals."""
+def write_dashboard(totals: DataFrame, states: DataFrame, tables: DashboardTables, epoch_id: int) -> None:
+    """Write version ``epoch_id`` of the four dashboard tables from complete per-locale totals."""
     totals = totals.persist()
     try:
-        rollups.state_map(totals, states).write.mode("overwrite").parquet(tables.map)
-        rollups.unmapped_locales(totals, states).drop("latest").write.mode("overwrite").parquet(tables.unmapped)
-        totals.agg(
+        write_snapshot(rollups.state_map(totals, states), tables.map, epoch_id)
+        write_snapshot(rollups.unmapped_locales(totals, states).drop("latest"), tables.unmapped, epoch_id)
+        sums = totals.agg(
             F.coalesce(F.sum("visits"), F.lit(0)).cast("long").alias("total_visits"),
             F.coalesce(F.sum("devices"), F.lit(0)).cast("long").alias("total_devices"),
             F.coalesce(F.sum("messages"), F.lit(0)).cast("long").alias("messages"),
-        ).write.mode("overwrite").parquet(tables.totals)
+        )
+        write_snapshot(sums, tables.totals, epoch_id)
         best = totals.agg(F.max("latest").alias("_b")).where(F.col("_b").isNotNull()).select("_b.*")
-        best.select(
-            "partition", "offset", "window_start", "window_end", "locale", "unique_users", "distinct_devices", "value_text"
-        ).write.mode("overwrite").parquet(tables.latest)
+        columns = ["partition", "offset", "window_start", "window_end", "locale", "unique_users", "distinct_devices", "value_text"]
+        write_snapshot(best.select(*columns), tables.latest, epoch_id)
     finally:
         totals.unpersist()
 
@@ -214,13 +226,13 @@ def start_dashboard_feed(
     Every message counts, repeats included; unknown locales never stop the
     job, they go to the unmapped table.  Totals live in checkpointed state
     (complete mode, one row per locale text), so they survive a restart, and
-    each micro-batch rewrites whole tables, so a replayed batch leaves them
-    unchanged.
+    each micro-batch writes a whole new version of every table, so a replayed
+    batch leaves them unchanged and readers always see whole tables.
     """
     totals = locale_rollup_stream(source.read_stream(spark))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        write_dashboard(batch, states, tables)
+        write_dashboard(batch, states, tables, epoch_id)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     if name:

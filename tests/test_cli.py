@@ -24,7 +24,9 @@ def test_streaming_stages_chain_through_folders(spark, sf0001):
     states = f"{work}/states"
     spark.read.parquet(f"{sf0001}/us_states.parquet").write.parquet(states)
     assert main(["dashboard", "--source-folder", f"{work}/stats", "--states", states, "--tables-out", f"{work}/tables", "--checkpoint", f"{work}/ck3", "--once"], spark=spark) == 0
-    state_map = spark.read.parquet(f"{work}/tables/state_map")
+    from loginpulse.streaming.jobs import DashboardTables
+
+    state_map = DashboardTables(f"{work}/tables").read(spark, "map")
     assert state_map.count() == 50 and state_map.agg(F.sum("visits")).first()[0] > 0
 
 

@@ -118,9 +118,9 @@ def test_dashboard_stream_survives_restart_and_unknown_locales(spark):
     jobs.start_dashboard_feed(spark, source, states, tables, f"{work}/ck").awaitTermination()
     feed = {r.locale: (r.mapped, r.visits, r.devices) for r in tables.feed(spark).collect()}
     assert feed == {"CA": (True, 4, 5), "TX": (True, 1, 1), "WA": (True, 0, 0), "UNK": (False, 4, 4)}
-    totals = spark.read.parquet(tables.totals).first()
-    assert (totals.total_visits, totals.total_devices, totals.messages) == (9, 10, 5)
-    assert spark.read.parquet(tables.latest).first().locale == "WA"
+    totals = tables.read(spark, "totals").collect()
+    assert [(t.total_visits, t.total_devices, t.messages) for t in totals] == [(9, 10, 5)]
+    assert [r.locale for r in tables.read(spark, "latest").collect()] == ["WA"]
 
 
 def test_restarted_cleaning_publishes_each_message_once(spark, sf0001):
