@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginpulse.functions.times import utc_floor
-from loginpulse.operators.running import running_aggregate
+from loginpulse.operators.running import default_buckets, quantile_cuts, running_aggregate
 
 
 def visits_by_locale(stats: DataFrame) -> DataFrame:
@@ -114,15 +114,16 @@ def running_visits(stats: DataFrame) -> DataFrame:
     """
     order = [F.col(c).asc_nulls_first() for c in ("window_end", "locale", "broker_time", "partition", "offset")]
     key = F.unix_micros("window_end")
+    cuts = quantile_cuts(stats.select(key.alias("_k")), F.col("_k"), default_buckets(stats))
     per_locale = running_aggregate(
-        stats, order, {"locale_visits": ("unique_users", "sum")}, bucket_key=key, partition_by=["locale"]
+        stats, order, {"locale_visits": ("unique_users", "sum")}, bucket_key=key, partition_by=["locale"], cuts=cuts
     )
     return running_aggregate(
         per_locale,
         order,
         {"total_visits": ("unique_users", "sum"), "total_devices": ("distinct_devices", "sum")},
         bucket_key=key,
-        cut_source=stats,
+        cuts=cuts,
     )
 
 

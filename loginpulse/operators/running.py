@@ -58,6 +58,7 @@ def running_aggregate(
     include_current: bool = True,
     buckets: int | None = None,
     cut_source: DataFrame | None = None,
+    cuts: list | None = None,
 ) -> DataFrame:
     """Add running aggregates ``{out: (input column, "sum"|"max"|"min")}``.
 
@@ -65,12 +66,15 @@ def running_aggregate(
     ``bucket_key`` is a numeric expression that never decreases along that
     order (usually the first order column as microseconds).  Rows are cut into
     about ``buckets`` ordered buckets by quantiles of ``bucket_key`` taken over
-    ``cut_source`` (default ``df``).  ``include_current=False`` aggregates only
-    strictly earlier rows.  Groups in ``partition_by`` keep separate totals.
+    ``cut_source`` (default ``df``), or at the given ``cuts`` (sorted values
+    of ``bucket_key``), which lets several passes share one quantile job.
+    ``include_current=False`` aggregates only strictly earlier rows.  Groups
+    in ``partition_by`` keep separate totals.
     """
-    buckets = buckets or default_buckets(df)
-    source = cut_source if cut_source is not None else df
-    cuts = quantile_cuts(source.select(bucket_key.alias("_k")), F.col("_k"), buckets)
+    if cuts is None:
+        buckets = buckets or default_buckets(df)
+        source = cut_source if cut_source is not None else df
+        cuts = quantile_cuts(source.select(bucket_key.alias("_k")), F.col("_k"), buckets)
     bucket = F.when(bucket_key.isNull(), F.lit(-1)).otherwise(_bucket_of(bucket_key, cuts, 0, len(cuts)))
     rows = df.withColumn(_BUCKET, bucket)
     parts = list(partition_by)
