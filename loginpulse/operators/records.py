@@ -64,7 +64,9 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
 
     Spark pushes a filter on a derived column below the projection that
     derives it, evaluating the expression twice; computing the columns inside
-    a one-row ``inline`` generator keeps such filters above it.
+    a one-row ``inline`` generator keeps such filters above it.  Spark shares
+    no common subexpressions inside a generator, so pass each expensive
+    expression once and derive further columns from the new ones.
     """
     packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
     return df.select("*", F.inline(F.array(packed)))
