@@ -23,6 +23,8 @@ def test_login_quarantine_reasons(spark):
         ("[1, 2]", "not_object"),
         ("hello", "not_object"),
         ('{"user_id": "u", "timestamp": 17', "not_object"),
+        ('{"timestamp": 17} trailing', "not_object"),
+        ('{"timestamp": 17}  ', None),
         ('{"timestamp": "1704067205"}', "bad_timestamp"),
         ('{"timestamp": 1704067205.5}', "bad_timestamp"),
         ('{"timestamp": 99999999999999999999}', "bad_timestamp"),
