@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loginpulse.cli import main, parser
+from loginpulse.cli import REPORTS, main, parser
 from loginpulse.plans.windows import login_stats_exact
 from loginpulse.sources.workspace import job_folder
 
@@ -33,3 +33,10 @@ def test_streaming_stages_chain_through_folders(spark, sf0001):
 def test_stream_needs_a_source():
     with pytest.raises(SystemExit):
         parser().parse_args(["clean"])
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_every_report_runs(spark, sf0001, name):
+    out = job_folder(spark, f"cli-{name}")
+    assert main(["report", name, "--tables", sf0001, "--out", out], spark=spark) == 0
+    assert spark.read.parquet(out).count() >= 0
