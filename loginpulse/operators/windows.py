@@ -82,7 +82,11 @@ def window_stats(
     ``unique_users``, ``distinct_devices``, ``key``.  With ``watermark`` the
     aggregate is meant for a stream in append mode: a group is emitted once
     its window ends at or before the largest event time seen minus the delay.
+    Streams support approximate counts only: exact distinct counts would keep
+    every value of every open window in state.
     """
+    if watermark and exact:
+        raise ValueError("exact distinct counts are for batch replays; streams count approximately")
     if watermark:
         timed = logins.withWatermark(time_col, watermark)
         grouped = timed.groupBy(F.window(time_col, window, slide).alias("window"), F.col(locale_col).alias("locale"))

@@ -78,3 +78,10 @@ def test_all_null_users_count_zero(spark):
     stats = window_stats(_logins(spark, [(None, None, "CA", 5), (None, None, None, 5)]), exact=False).collect()
     assert len(stats) == 6
     assert all(r.unique_users == 0 and r.distinct_devices == 0 for r in stats)
+
+
+def test_exact_counts_are_refused_with_a_watermark(spark):
+    import pytest
+
+    with pytest.raises(ValueError, match="batch"):
+        window_stats(_logins(spark, [("u", "d", "CA", 5)]), exact=True, watermark="1 minute")
