@@ -113,8 +113,14 @@ def running_visits(stats: DataFrame) -> DataFrame:
     Order: window_end, locale, broker time, partition, offset (nulls first).
     """
     order = [F.col(c).asc_nulls_first() for c in ("window_end", "locale", "broker_time", "partition", "offset")]
-    key = F.unix_micros("window_end")
-    cuts = quantile_cuts(stats.select(key.alias("_k")), F.col("_k"), default_buckets(stats))
+    key = F.struct(
+        F.unix_micros("window_end").alias("w"),
+        F.col("locale").alias("l"),
+        F.unix_micros("broker_time").alias("b"),
+        F.col("partition").alias("p"),
+        F.col("offset").alias("o"),
+    )
+    cuts = quantile_cuts(stats, key, default_buckets(stats))
     per_locale = running_aggregate(
         stats, order, {"locale_visits": ("unique_users", "sum")}, bucket_key=key, partition_by=["locale"], cuts=cuts
     )

@@ -7,9 +7,11 @@ in parallel, and a small table of per-bucket totals (one row per bucket and
 group) supplies the carry from all earlier buckets.  The result equals the
 single-window answer.
 
-Cut points are computed once on the driver from an approximate-quantile
-aggregate (a short list of numbers) and then appear as literals in the plan, so
-a retried task re-derives the same buckets.
+Buckets are cut on the whole order key (a struct of the order columns), so
+rows sharing one leading value, such as one hot timestamp, are still split
+over many buckets.  Cut points come from a sorted sample of bounded size
+(about 32 rows per bucket) collected on the driver; they then appear as
+literals in the plan, so a retried task re-derives the same buckets.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 _BUCKET = "_bucket"
@@ -28,19 +31,40 @@ def _bucket_of(key: Column, cuts: Sequence, lo: int, hi: int) -> Column:
     if lo == hi:
         return F.lit(lo)
     mid = (lo + hi) // 2
-    return F.when(key < F.lit(cuts[mid]), _bucket_of(key, cuts, lo, mid)).otherwise(
+    return F.when(key < cuts[mid], _bucket_of(key, cuts, lo, mid)).otherwise(
         _bucket_of(key, cuts, mid + 1, hi)
     )
 
 
-def quantile_cuts(df: DataFrame, key: Column, buckets: int) -> list:
-    """Sorted distinct approximate quantiles of ``key`` splitting rows into ``buckets``."""
+def quantile_cuts(df: DataFrame, key: Column, buckets: int, per_bucket: int = 32) -> list:
+    """Cut points splitting the rows of ``df`` into about ``buckets`` ordered groups.
+
+    ``key`` may be a struct; a sample of about ``per_bucket`` rows per bucket
+    is sorted by Spark and collected, and every ``per_bucket``-th key becomes
+    a cut point.  Returns literal columns, ascending and distinct.
+    """
     if buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.select(F.percentile_approx(key, probs, 10_000).alias("q")).first()
-    values = row["q"] if row is not None else None
-    return sorted(set(v for v in (values or []) if v is not None))
+    keyed = df.select(key.alias("_k"))
+    rows = keyed.count()
+    if rows == 0:
+        return []
+    fraction = min(1.0, buckets * per_bucket / rows)
+    sample = keyed.sample(False, fraction, seed=17) if fraction < 1.0 else keyed
+    data_type = keyed.schema["_k"].dataType
+    values = [r["_k"] for r in sample.where(F.col("_k").isNotNull()).orderBy("_k").collect()]
+    step = max(1, len(values) // buckets)
+    picked = []
+    for v in values[step::step]:
+        if not picked or picked[-1] != v:
+            picked.append(v)
+    return [_literal(v, data_type) for v in picked]
+
+
+def _literal(value, data_type) -> Column:
+    if isinstance(data_type, T.StructType):
+        return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in data_type.fields])
+    return F.lit(value).cast(data_type)
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -63,11 +87,12 @@ def running_aggregate(
     """Add running aggregates ``{out: (input column, "sum"|"max"|"min")}``.
 
     ``order_by`` is the full row order (ascending, nulls first);
-    ``bucket_key`` is a numeric expression that never decreases along that
-    order (usually the first order column as microseconds).  Rows are cut into
-    about ``buckets`` ordered buckets by quantiles of ``bucket_key`` taken over
-    ``cut_source`` (default ``df``), or at the given ``cuts`` (sorted values
-    of ``bucket_key``), which lets several passes share one quantile job.
+    ``bucket_key`` is an expression that never decreases along that order,
+    best a struct of all order columns as numbers or text (struct comparison
+    puts null fields first, as the order does).  Rows are cut into about
+    ``buckets`` ordered buckets at cut points sampled from ``cut_source``
+    (default ``df``), or at the given ``cuts`` (from :func:`quantile_cuts`),
+    which lets several passes share one sample.
     ``include_current=False`` aggregates only strictly earlier rows.  Groups
     in ``partition_by`` keep separate totals.
     """

@@ -44,10 +44,21 @@ def test_running_total_with_a_hot_leading_key(spark):
     rnd = random.Random(5)
     rows = [(0 if i % 3 == 0 else rnd.randint(1, 1000), i, rnd.randint(1, 9)) for i in range(9000)]
     df = spark.createDataFrame(rows, "k long, tie long, v long").repartition(8)
-    got = running_aggregate(df, [F.col("k"), F.col("tie")], {"s": ("v", "sum")}, bucket_key=F.col("k"), buckets=16)
+    got = running_aggregate(df, [F.col("k"), F.col("tie")], {"s": ("v", "sum")}, bucket_key=F.struct("k", "tie"), buckets=16)
     result = {r.tie: r.s for r in got.collect()}
     total, expected = 0, {}
     for k, tie, v in sorted(rows):
         total += v
         expected[tie] = total
     assert result == expected
+
+
+def test_hot_leading_value_is_split_across_buckets(spark):
+    from loginpulse.operators.running import quantile_cuts
+
+    rows = [(0 if i % 3 else i, i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k long, tie long")
+    cuts = quantile_cuts(df, F.struct("k", "tie"), 12)
+    values = spark.createDataFrame([(1,)], "x int").select(*[c.alias(f"c{i}") for i, c in enumerate(cuts)]).first()
+    leading = [values[f"c{i}"]["k"] for i in range(len(cuts))]
+    assert leading.count(0) >= 4
