@@ -6,19 +6,58 @@ per document, page or piece.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginpulse.llm import exact_copies, mixing, quality_rules, url_rules
+from loginpulse.llm import exact_copies, mixing, packing, page_text, quality_rules, secrets, url_rules
 from loginpulse.sources.tables import read_table
 
 
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in the folder ``TOKENIZER_DIR``, which all workers must have."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", page_text.extract(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("bigint")
+    )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many secrets every document holds, and where."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = [rule.kind for rule in secrets.BASE_RULES]
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds):
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     groups = exact_copies.copy_groups(read_table(spark, tables_dir, "documents"))
     return groups.withColumnRenamed("digest", "text_sha256")
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document lies in training sequences of 2,048 tokens."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     verdicts = quality_rules.judge(read_table(spark, tables_dir, "documents"))
