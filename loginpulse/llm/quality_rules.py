@@ -113,11 +113,14 @@ def text_counts(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] =
     following = F.slice("_starts", 2, F.greatest(F.size("_starts"), F.lit(1)))
     steps = F.zip_with("_starts", following, lambda a, b: F.least(b - a, F.lit(WINDOW)))
     covered = F.aggregate(steps, F.lit(0), lambda total, step: total + F.coalesce(step, F.lit(WINDOW)))
-    return starts.select(
+    counted = F.struct(
         *[F.col(s).alias(c) for s, c in zip(same, keep)],
         *counts,
         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"),
     )
+    # A filter on a count doesn't move below a generator; without one it would
+    # count every text anew for each time that it names a count.
+    return starts.select(F.inline(F.array(counted)))
 
 
 def judge(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",), rules=RULES) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Texts repeat most of their words, so each batch is cut at spaces, every distinct
 word is tokenized once, and the ids of a text are put together from its words.
-That is exact for tokenizers that drop white space and never join what a space
-parts.
+That is exact for tokenizers that ignore case, drop white space and never join
+letters with what a space or a mark parts from them.
 """
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +27,8 @@ class WordTokens:
     """Tokenizes texts word by word and remembers the words."""
 
     def __init__(self, tokenizer_file: str):
+        # Spark runs a worker on each core; more threads in each only wait for one another.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
         self._forget()
@@ -52,7 +55,9 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and where each text's ids end in it."""
-        words = pc.split_pattern(pc.ascii_lower(texts.fill_null("")), " ")
+        texts = pc.replace_substring(pc.ascii_lower(texts.fill_null("")), "\n", " ")
+        # A letter never shares a token with the mark after it, and "word," is then known as "word".
+        words = pc.split_pattern(pc.replace_substring_regex(texts, r"(\pL)([.,!?*#$%&|;:)])", r"\1 \2"), " ")
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self._known) + len(distinct) > MAX_WORDS:
