@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginpulse.llm import exact_copies, mixing, near_copies, packing, page_text, quality_rules, secrets, url_rules
+from loginpulse.llm import exact_copies, mixing, near_copies, packing, page_text, quality_rules, repeats, secrets, url_rules
 from loginpulse.sources.tables import read_table
 
 
@@ -53,6 +53,11 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumnRenamed("digest", "text_sha256")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in passages that occur elsewhere too."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies of every document, and its number of links."""
     return near_copies.near_copies(read_table(spark, tables_dir, "documents"))
