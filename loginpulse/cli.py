@@ -121,6 +121,8 @@ def parser() -> argparse.ArgumentParser:
     stats.add_argument("--window", default=jobs.WINDOW)
     stats.add_argument("--slide", default=jobs.SLIDE)
     stats.add_argument("--watermark", default=jobs.WATERMARK)
+    stats.add_argument("--max-ahead", help="leave out logins timed later than this after their arrival, such as '20 minutes'")
+    stats.add_argument("--max-behind", help="leave out logins timed earlier than this before their arrival")
     dash = sub.add_parser("dashboard", help="window statistics to dashboard tables")
     _stream_args(dash, sink=False)
     dash.add_argument("--states", required=True, help="Parquet table of locale, state_name")
@@ -144,7 +146,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "stats":
         query = jobs.start_login_stats(
             spark, _source(args), _sink(args), args.checkpoint, schema_location=args.schema,
-            window=args.window, slide=args.slide, watermark=args.watermark, trigger=trigger,
+            window=args.window, slide=args.slide, watermark=args.watermark,
+            max_ahead=args.max_ahead, max_behind=args.max_behind, trigger=trigger,
         )
     else:
         states = spark.read.parquet(args.states)

@@ -60,4 +60,5 @@ def utc_hour(col: Column | str) -> Column:
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds with fractions, as a double."""
-    return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(float(MICROS_PER_SECOND))
+    micros = [F.unix_micros(_c(time)).cast("double") for time in (later, earlier)]
+    return (micros[0] - micros[1]) / F.lit(float(MICROS_PER_SECOND))

@@ -68,8 +68,8 @@ def _literal(value, data_type) -> Column:
 
 
 def default_buckets(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, min(4 * parts, 4096))
+    """Four buckets for each shuffle partition, whose number is set to suit the data's size."""
+    return max(8, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def running_aggregate(

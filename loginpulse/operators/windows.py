@@ -14,11 +14,11 @@ many reducers by value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loginpulse.functions.keys import window_key
-from loginpulse.functions.times import MICROS_PER_SECOND
+from loginpulse.functions.times import MAX_EPOCH_SECONDS, MICROS_PER_SECOND, seconds_between
 
 WINDOW = "30 seconds"
 SLIDE = "10 seconds"
@@ -37,6 +37,27 @@ def _seconds(duration: str) -> int:
     return int(amount) * scale[unit]
 
 
+def windowable(time: Column, window: str, slide: str) -> Column:
+    """An event time, or null if one of its windows would end beyond the range of timestamps."""
+    margin = _seconds(window) + _seconds(slide)
+    return F.when(F.abs(F.unix_micros(time).cast("double")) < (MAX_EPOCH_SECONDS - margin) * 1e6, time)
+
+
+def near_arrival(time: Column, arrival: Column, ahead: str | None, behind: str | None) -> Column:
+    """An event time, or null if it lies further from the arrival than allowed.
+
+    Without an arrival time nothing is held against the event.  Null limits
+    allow everything.
+    """
+    lead = seconds_between(time, arrival)
+    far = F.lit(False)
+    if ahead:
+        far = far | (lead > _seconds(ahead))
+    if behind:
+        far = far | (lead < -_seconds(behind))
+    return F.when(~F.coalesce(far, F.lit(False)), time)
+
+
 def assign_windows(df: DataFrame, time_col: str, window: str, slide: str) -> DataFrame:
     """One row per (input row, window containing its event time), as ``window``.
 
@@ -47,7 +68,7 @@ def assign_windows(df: DataFrame, time_col: str, window: str, slide: str) -> Dat
     """
     length_us = _seconds(window) * MICROS_PER_SECOND
     slide_us = _seconds(slide) * MICROS_PER_SECOND
-    micros = F.unix_micros(F.col(time_col))
+    micros = F.unix_micros(windowable(F.col(time_col), window, slide))
     last_start = micros - F.pmod(micros, F.lit(slide_us))
     count = -(-length_us // slide_us)
     starts = F.array(*[last_start - F.lit(i * slide_us) for i in range(count)])
@@ -88,7 +109,7 @@ def window_stats(
     if watermark and exact:
         raise ValueError("exact distinct counts are for batch replays; streams count approximately")
     if watermark:
-        timed = logins.withWatermark(time_col, watermark)
+        timed = logins.withColumn(time_col, windowable(F.col(time_col), window, slide)).withWatermark(time_col, watermark)
         grouped = timed.groupBy(F.window(time_col, window, slide).alias("window"), F.col(locale_col).alias("locale"))
     else:
         windowed = assign_windows(logins, time_col, window, slide)

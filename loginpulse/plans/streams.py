@@ -22,13 +22,6 @@ from loginpulse.streaming.jobs import DashboardTables, Trigger
 from loginpulse.streaming.snapshots import read_snapshot
 
 
-def _cores(spark: SparkSession) -> int | None:
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:  # Spark Connect sessions expose no SparkContext
-        return None
-
-
 def _run(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -48,7 +41,7 @@ def clean_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaning job over the raw login topic; returns the published ``key``, ``value``."""
     work = job_folder(spark, "clean-logins")
     sink = TopicSink(folder=f"{work}/clean", topic="logins.clean")
-    source = TopicSource.from_table(tables_dir, inputs.LOGIN_TOPIC, spread=_cores(spark))
+    source = TopicSource.from_table(tables_dir, inputs.LOGIN_TOPIC)
     _run(jobs.start_clean_logins(spark, source, sink, f"{work}/checkpoint"))
     return envelope_decode(sink.read(spark))
 
@@ -63,8 +56,8 @@ def clean_logins_restart(spark: SparkSession, tables_dir: str, batch_size: int =
     """
     work = job_folder(spark, "clean-logins-restart")
     landed = f"{work}/landed"
-    land_topic(inputs.topic(spark, tables_dir, inputs.LOGIN_TOPIC, spread=False), landed, batch_size)
-    source = TopicSource.from_folder(landed, max_files_per_trigger=1, spread=_cores(spark))
+    land_topic(inputs.topic(spark, tables_dir, inputs.LOGIN_TOPIC), landed, batch_size)
+    source = TopicSource.from_folder(landed, max_files_per_trigger=1)
     sink = TopicSink(folder=f"{work}/clean", topic="logins.clean")
     checkpoint = f"{work}/checkpoint"
 
@@ -84,7 +77,7 @@ def clean_login_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean logins landed as Parquet partitioned by event date and hour."""
     work = job_folder(spark, "clean-login-archive")
     folder = f"{work}/archive"
-    source = TopicSource.from_table(tables_dir, inputs.CLEAN_TOPIC, spread=_cores(spark))
+    source = TopicSource.from_table(tables_dir, inputs.CLEAN_TOPIC)
     _run(jobs.start_clean_login_archive(spark, source, folder, f"{work}/checkpoint"))
     return jobs.read_archive(spark, folder)
 
@@ -93,7 +86,7 @@ def login_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stats job over the clean topic; returns the closed windows it published."""
     work = job_folder(spark, "login-stats")
     sink = TopicSink(folder=f"{work}/stats", topic="logins.stats")
-    source = TopicSource.from_table(tables_dir, inputs.CLEAN_TOPIC, spread=_cores(spark))
+    source = TopicSource.from_table(tables_dir, inputs.CLEAN_TOPIC)
     _run(jobs.start_login_stats(spark, source, sink, f"{work}/checkpoint"))
     return published_stats(spark, sink)
 
@@ -118,9 +111,9 @@ def end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = TopicSink(folder=f"{work}/clean", topic="logins.clean")
     stats = TopicSink(folder=f"{work}/stats", topic="logins.stats")
     tables = DashboardTables(f"{work}/tables")
-    raw = TopicSource.from_table(tables_dir, inputs.LOGIN_TOPIC, spread=_cores(spark))
+    raw = TopicSource.from_table(tables_dir, inputs.LOGIN_TOPIC)
     _run(jobs.start_clean_logins(spark, raw, clean, f"{work}/checkpoints/clean"))
-    _run(jobs.start_login_stats(spark, TopicSource.from_sink(clean, spread=_cores(spark)), stats, f"{work}/checkpoints/stats"))
+    _run(jobs.start_login_stats(spark, TopicSource.from_sink(clean), stats, f"{work}/checkpoints/stats"))
     states = inputs.states(spark, tables_dir)
     _run(jobs.start_dashboard_feed(spark, TopicSource.from_sink(stats), states, tables, f"{work}/checkpoints/dashboard"))
     return tables.feed(spark)
@@ -132,7 +125,12 @@ def state_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{work}/table"
     source = TopicSource.from_table(tables_dir, inputs.STATS_TOPIC)
     _run(jobs.start_state_totals_upsert(spark, source, table, f"{work}/checkpoint"))
-    return read_snapshot(spark, table).select("locale", "visits", "devices", "messages", "last_window_end")
+    snapshot = read_snapshot(spark, table)
+    if snapshot is None:
+        return spark.createDataFrame(
+            [], "locale STRING, visits BIGINT, devices BIGINT, messages BIGINT, last_window_end TIMESTAMP"
+        )
+    return snapshot.select("locale", "visits", "devices", "messages", "last_window_end")
 
 
 def visits_from_offsets(spark: SparkSession, tables_dir: str, starting_offsets: dict[int, int] | None = None) -> DataFrame:
@@ -141,7 +139,7 @@ def visits_from_offsets(spark: SparkSession, tables_dir: str, starting_offsets:
     Without ``starting_offsets`` the job starts from the middle of each
     partition's retained range, the drill used to check a partial replay.
     """
-    stats_topic = inputs.topic(spark, tables_dir, inputs.STATS_TOPIC, spread=False)
+    stats_topic = inputs.topic(spark, tables_dir, inputs.STATS_TOPIC)
     if starting_offsets is None:
         starting_offsets = midpoint_offsets(topic_ops.partition_offsets(stats_topic))
     work = job_folder(spark, "visits-from-offsets")

@@ -14,22 +14,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
 
-
-def spread_narrow_scan(df: DataFrame, keys=("partition", "offset")) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A topic dump stored as a few large Parquet row groups is read by a few
-    tasks, and the JSON decoding after it would run on as many cores.  When
-    the scan has fewer input partitions than ``defaultParallelism``, rows are
-    hash-partitioned by message identity (deterministic, so a retried task
-    sees the same rows) across that many partitions.  A large table already
-    splits into at least as many tasks and is left untouched.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view keep the scan as is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys)

@@ -27,7 +27,7 @@ from loginpulse.operators.records import (
     stats_decode,
     stats_defaults,
 )
-from loginpulse.operators.windows import RSD, SLIDE, WATERMARK, WINDOW, window_stats
+from loginpulse.operators.windows import RSD, SLIDE, WATERMARK, WINDOW, near_arrival, window_stats
 from loginpulse.schemas import CLEAN_LOGIN_FILE, RAW_LOGIN_FILE, load_schema
 from loginpulse.sources.topics import TopicSink, TopicSource
 from loginpulse.streaming.snapshots import read_snapshot, upsert_snapshot, write_snapshot
@@ -98,10 +98,22 @@ def stats_stream(
     slide: str = SLIDE,
     watermark: str = WATERMARK,
     rsd: float = RSD,
+    max_ahead: str | None = None,
+    max_behind: str | None = None,
 ) -> DataFrame:
-    """Clean login envelopes to publishable window statistics rows."""
+    """Clean login envelopes to publishable window statistics rows.
+
+    ``max_ahead`` and ``max_behind`` leave out logins whose event time lies
+    further after or before their arrival.  They apply before the watermark,
+    which one login from the far future would otherwise move past all others.
+    """
     schema = load_schema(schema_location)
-    decoded = clean_login_decode(clean, keep={}, schema=schema, fields=("user_id", "locale", "device_id", "timestamp"))
+    fields = ("user_id", "locale", "device_id", "timestamp")
+    if max_ahead or max_behind:
+        decoded = clean_login_decode(clean, keep={"arrival": F.col("timestamp")}, schema=schema, fields=fields)
+        decoded = decoded.withColumn("timestamp", near_arrival(F.col("timestamp"), F.col("arrival"), max_ahead, max_behind))
+    else:
+        decoded = clean_login_decode(clean, keep={}, schema=schema, fields=fields)
     stats = window_stats(decoded, window=window, slide=slide, watermark=watermark, rsd=rsd)
     return json_encode(stats.select("window", "locale", "unique_users", "distinct_devices", "key"))
 
@@ -117,6 +129,8 @@ def start_login_stats(
     slide: str = SLIDE,
     watermark: str = WATERMARK,
     rsd: float = RSD,
+    max_ahead: str | None = None,
+    max_behind: str | None = None,
     trigger: Trigger = Trigger(),
     name: str | None = None,
 ) -> StreamingQuery:
@@ -127,8 +141,13 @@ def start_login_stats(
     watermark (largest event time minus ``watermark``) passes its window end,
     and rows behind the watermark are dropped.  The number of state partitions
     is fixed by ``spark.sql.shuffle.partitions`` at the first start.
+
+    Set ``max_ahead`` (and ``max_behind``) in live use: see :func:`stats_stream`.
     """
-    out = stats_stream(source.read_stream(spark), schema_location=schema_location, window=window, slide=slide, watermark=watermark, rsd=rsd)
+    out = stats_stream(
+        source.read_stream(spark), schema_location=schema_location, window=window, slide=slide, watermark=watermark,
+        rsd=rsd, max_ahead=max_ahead, max_behind=max_behind,
+    )
     out = sink.publishable(out)
     writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if name:
@@ -284,16 +303,16 @@ def start_visits_from_offsets(
 
     For a Kafka source pass the offsets to the source itself
     (``kafka_source_options(starting_offsets=...)``); for a folder source
-    messages before their partition's start are filtered out.  Each
+    messages before their partition's start are filtered out, and a partition
+    without a start, such as one added later, is read as a whole.  Each
     micro-batch adds its per-locale sums to the totals table and records the
     offset range it read per partition in ``offsets_log``; both are written
     as snapshots keyed by batch, so replays do not double count.
     """
     raw = source.read_stream(spark)
-    if not source.kafka:
+    if starting_offsets and not source.kafka:
         starts = F.create_map(*[x for p, o in sorted(starting_offsets.items()) for x in (F.lit(int(p)), F.lit(int(o)))])
-        start = F.element_at(starts, F.col("partition"))
-        raw = raw.where(start.isNotNull() & (F.col("offset") >= start))
+        raw = raw.where(F.col("offset") >= F.coalesce(F.element_at(starts, F.col("partition")), F.lit(0)))
     rows = stats_defaults(stats_decode(raw, keep={"partition": F.col("partition"), "offset": F.col("offset")}))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:

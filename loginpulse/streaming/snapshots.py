@@ -1,47 +1,46 @@
 """Small keyed tables kept as one Parquet snapshot per micro-batch.
 
 Without a transactional table format, a table that a dashboard reads while a
-stream updates it is stored as numbered snapshots: micro-batch ``e`` reads
-the newest snapshot older than ``e``, applies its rows and writes snapshot
-``e`` with overwrite.  Replaying a micro-batch after a failure rewrites the
-same snapshot from the same predecessor, so nothing counts twice, and a reader
-always sees a complete snapshot (the newest whose write finished).
+stream updates it is stored as numbered snapshots: micro-batch ``e`` reads the
+newest snapshot older than ``e``, applies its rows and writes snapshot ``e``.
+Each attempt writes a folder of its own and names it in a one-row marker once
+the write is complete.  Readers go by the markers, so they see whole snapshots
+only, empty ones too, and a replayed micro-batch replaces its own snapshot, so
+nothing counts twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 VERSION = "version"
 
 
-def _all_versions(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(root) if schema is not None else spark.read.parquet(root)
-    except AnalysisException:
-        return None
-
-
 def read_snapshot(spark: SparkSession, root: str, before: int | None = None, schema=None) -> DataFrame | None:
     """The newest complete snapshot (older than ``before`` if given), or None."""
-    if schema is not None:
-        schema = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
-    versions = _all_versions(spark, root, schema)
-    if versions is None:
+    try:
+        finished = spark.read.schema(f"folder string, {VERSION} bigint").parquet(f"{root}/finished")
+    except AnalysisException:
         return None
     if before is not None:
-        versions = versions.where(F.col(VERSION) < before)
-    newest = versions.agg(F.max(VERSION)).first()[0]
+        finished = finished.where(F.col(VERSION) < before)
+    newest = finished.agg(F.max_by("folder", VERSION)).first()[0]
     if newest is None:
         return None
-    return versions.where(F.col(VERSION) == newest).drop(VERSION)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root}/{newest}")
 
 
 def write_snapshot(rows: DataFrame, root: str, epoch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{root}/{VERSION}={int(epoch_id)}")
+    """Write ``rows`` as snapshot ``epoch_id``, then mark it as finished."""
+    folder = f"data/{int(epoch_id)}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{root}/{folder}")
+    marker = rows.sparkSession.range(1).select(F.lit(folder).alias("folder"))
+    marker.write.mode("overwrite").parquet(f"{root}/finished/{VERSION}={int(epoch_id)}")
 
 
 def upsert_snapshot(batch: DataFrame, epoch_id: int, root: str, key: str, add: tuple[str, ...] = ()) -> None:
