@@ -9,6 +9,7 @@ of every piece of text in the training sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loginpulse.llm import exact_copies, mixing, near_copies, packing, quality_rules
 from loginpulse.llm.jobs import tokenizer_file
@@ -36,10 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in the target proportions of domains, languages and sources, each once at most."""
-    drawn = mixing.mix(
-        mixing.with_domain(docs), mixing.LEVELS, mixing.WEIGHTS, budget_share=MIXTURE_SHARE, max_epochs=1
-    )
-    return drawn.select(*docs.columns)
+    whole = F.struct(*[docs[column] for column in docs.columns]).alias("document")
+    rows = mixing.with_domain(docs.select(whole, "doc_id", "text", "lang", "source"))
+    drawn = mixing.mix(rows, mixing.LEVELS, mixing.WEIGHTS, budget_share=MIXTURE_SHARE, max_epochs=1)
+    return drawn.select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
