@@ -195,11 +195,19 @@ LABELLED = (
     (5, 0.8, 20, 0.75, 6, 1, 0, 0, 0, 0),
     (3, 1, 7, 0, 4, 1, 0, 0, 0, 0),
     (40, 0, 30, 0.9, 3, 1, 0, 0, 0, 0),
+    (1, 1, 4, 0, 60, 0, 0, 0, 0, 0),
+    (0, 0, 5, 0, 70, 0, 0, 0, 0, 0),
+    (2, 1, 6, 0, 40, 0, 0, 0, 0, 0),
+    (55, 0, 7, 0, 48, 0, 0, 0, 0, 0),
     (2, 1, 55, 0, 60, 0, 0, 0, 0, 1),
     (55, 0, 80, 0.05, 70, 0, 0, 0, 0, 1),
     (70, 0, 18, 0, 64, 0, 0, 0, 0, 1),
     (64, 0, 45, 0.1, 6, 0, 0, 0, 0, 1),
     (7, 0, 33, 0, 28, 0, 0, 0, 0, 1),
+    (60, 0, 58, 0, 1, 1, 0, 0, 0, 1),
+    (3, 1, 50, 0, 2, 1, 0, 0, 0, 1),
+    (58, 0, 75, 0, 0, 0, 0, 0, 0, 1),
+    (1, 1, 39, 0.03, 4, 0, 0, 0, 0, 1),
     (3, 1, 6, 0, 55, 0, 0, 0, 1, 1),
     (48, 0, 4, 0, 61, 0, 0, 0, 1, 1),
     (0, 0, 42, 0, 0, 0, 0, 0, 0, 1),

@@ -112,9 +112,12 @@ def _conditions(nodes) -> list[Clause]:
         if ways is not None and len(run) * len(ways) <= MAX_SPELLINGS:
             run = {a + b for a in run for b in ways}
             continue
+        op, value = node
+        once = _spelled_run(value[2]) if op is ops.MAX_REPEAT and value[0] > 0 else None
+        if once is not None and len(run) * len(once) <= MAX_SPELLINGS:
+            run = {a + b for a in run for b in once}
         clauses += _clause(run)
         run = {""} if ways is None else ways
-        op, value = node
         if op is ops.SUBPATTERN and ways is None:
             clauses += _conditions(value[3])
         elif op is ops.MAX_REPEAT and value[0] > 0:
