@@ -9,6 +9,8 @@ in (three with the default 30 s / 10 s windows), not one per person.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,20 +146,51 @@ def visits_timeline(stats: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def state_window_series(stats: DataFrame, states: DataFrame, slide_seconds: int = 10, length_seconds: int = 30) -> DataFrame:
+#: Window steps per state that a series may have, some 30 years of 10-second steps.
+MAX_STEPS = 100_000_000
+
+#: Steps generated from one row at a time: a day of 10-second steps.
+STEPS_PER_ROW = 8640
+
+
+def state_window_series(
+    stats: DataFrame,
+    states: DataFrame,
+    slide_seconds: int = 10,
+    length_seconds: int = 30,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
     """Dense (state, window) visits: every state at every window step, zero-filled.
 
     Window starts run from the smallest to the largest start among state rows
-    in steps of ``slide_seconds``.  The grid is generated per state by
-    exploding a sequence (no join of all pairs), then matched to the summed
-    visits with an equi-join.
+    in steps of ``slide_seconds``.  ``since`` and ``until`` leave out windows
+    that start before or after them; one message from the far future would
+    otherwise ask for more than ``MAX_STEPS`` steps, which is an error.  Steps
+    are generated day by day (no join of all pairs), then matched to the
+    summed visits with an equi-join.
     """
     codes = states.select("locale")
-    state_rows = stats.where(F.col("window_start").isNotNull()).join(codes, "locale", "left_semi")
+    timed = stats.where(F.col("window_start").isNotNull())
+    if since is not None:
+        timed = timed.where(F.col("window_start") >= F.lit(since))
+    if until is not None:
+        timed = timed.where(F.col("window_start") <= F.lit(until))
+    state_rows = timed.join(codes, "locale", "left_semi")
     visits = state_rows.groupBy("locale", "window_start").agg(F.sum("unique_users").alias("visits"))
-    bounds = state_rows.select(F.struct(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))).scalar()
-    step = F.expr(f"INTERVAL {int(slide_seconds)} SECONDS")
-    grid = codes.select("locale", F.explode(F.sequence(bounds["lo"], bounds["hi"], step)).alias("window_start"))
+    start = F.unix_micros("window_start")
+    slide = slide_seconds * MICROS_PER_SECOND
+    bounds = state_rows.select(F.struct(F.min(start).alias("lo"), F.max(start).alias("hi"))).scalar()
+    steps = F.floor((bounds["hi"].cast("double") - bounds["lo"].cast("double")) / slide)
+    message = "Window starts span too many steps; leave out mistimed windows with since and until"
+    last = F.when(steps <= MAX_STEPS, steps).when(steps.isNotNull(), F.raise_error(F.lit(message)).cast("bigint"))
+    days = codes.select("locale", bounds["lo"].alias("lo"), last.alias("last")).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("last"), F.lit(STEPS_PER_ROW).cast("bigint"))).alias("first")
+    )
+    step = F.explode(F.sequence("first", F.least(F.col("first") + STEPS_PER_ROW - 1, F.col("last"))))
+    grid = days.select("locale", "lo", step.alias("step")).select(
+        "locale", F.timestamp_micros(F.col("lo") + F.col("step") * slide).alias("window_start")
+    )
     series = grid.join(visits, ["locale", "window_start"], "left")
     return series.select(
         "locale",
