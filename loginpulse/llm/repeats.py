@@ -9,13 +9,15 @@ are handled as one run, of about 85.
 Runs whose anchor occurs nowhere else hold nothing that repeats.  If all runs of
 an anchor are equal, everything in them does.  Only the other runs, at the edges
 of shared text, are looked at passage by passage: the runs of an anchor meet in
-one task, where their passages are sorted by hash and equal neighbours found.
-Anchors with very many runs, such as a line found on every page, are instead
-spread over the cluster passage by passage.
+one task, where the suffixes that start their passages are sorted and equal
+neighbours found.  Anchors with very many runs, such as a line found on every
+page, are instead spread over the cluster passage by passage.
 
 Hashes come from the prefix sums of a polynomial, so that the hash of any part of
-a text takes one step.  Passages are compared by 64-bit hash, and only with those
-of the same anchor.
+a text takes one step.  A binary search over them finds how far two suffixes
+agree, which makes each comparison of the mergesort logarithmic.  Neighbours that
+seem equal are then compared byte by byte.  Where passages are only counted, they
+must agree in two 64-bit hashes, their own and that of their anchor.
 """
 
 from __future__ import annotations
@@ -40,7 +42,10 @@ CHOICES = PASSAGE - ANCHOR + 1
 PART = 1 << 20
 
 #: More runs of one anchor than this are spread passage by passage.
-TASK_RUNS = 20_000
+TASK_RUNS = 8_000
+
+#: Passages compared byte by byte at a time.
+CHECKED = 1 << 16
 
 _random = np.random.default_rng(200)
 _BYTES = _random.integers(0, 2**63, 256, np.uint64)
@@ -156,30 +161,95 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+class Suffixes:
+    """Suffixes of some bytes, compared by their first ``PASSAGE`` bytes."""
+
+    def __init__(self, data: np.ndarray):
+        self._data = data
+        self.hashes = PrefixHashes(data)
+
+    def agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many bytes the suffixes at ``a`` and ``b`` have in common, by binary search."""
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), PASSAGE)
+        while (low < high).any():
+            middle = (low + high + 1) // 2
+            same = self.hashes.of(a, middle) == self.hashes.of(b, middle)
+            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+        return low
+
+    def precede(self, a: np.ndarray, b: np.ndarray, equal: np.ndarray) -> np.ndarray:
+        """Whether those at ``a`` sort before those at ``b``; ``equal`` says so for equal ones."""
+        common = self.agree(a, b)
+        differ = np.minimum(common, PASSAGE - 1)
+        return np.where(common == PASSAGE, equal, self._data[a + differ] < self._data[b + differ])
+
+    def sort(self, places: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """The order of the suffixes at ``places``, group by group.
+
+        A mergesort from the bottom up.  All merges of a pass run at once: each
+        suffix moves on by the number of those in the neighbouring stretch that
+        come before it.
+        """
+        order = np.argsort(groups, kind="stable")
+        begin, end = (np.searchsorted(groups[order], groups[order], side) for side in ("left", "right"))
+        nth = np.arange(len(order)) - begin
+        width = 1
+        while width < (end - begin).max(initial=0):
+            stretch = nth // width
+            first = np.minimum(begin + (stretch ^ 1) * width, end)
+            low, high = first.copy(), np.minimum(first + width, end)
+            while len(left := np.flatnonzero(low < high)):
+                middle = (low[left] + high[left]) // 2
+                before = self.precede(places[order[middle]], places[order[left]], stretch[left] % 2 == 1)
+                low[left] = np.where(before, middle + 1, low[left])
+                high[left] = np.where(before, high[left], middle)
+            merged = np.empty_like(order)
+            merged[begin + stretch // 2 * 2 * width + nth % width + low - first] = order
+            order = merged
+            width *= 2
+        return order
+
+    def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the passages at ``a`` and ``b`` are the same, byte by byte where their hashes are."""
+        same = self.hashes.of(a, PASSAGE) == self.hashes.of(b, PASSAGE)
+        passages = np.lib.stride_tricks.sliding_window_view(self._data, PASSAGE) if same.any() else None
+        alike = np.flatnonzero(same)
+        for start in range(0, len(alike), CHECKED):
+            part = alike[start : start + CHECKED]
+            same[part] = (passages[a[part]] == passages[b[part]]).all(1)
+        return same
+
+
 def _repeats_among(table: pa.Table) -> pa.RecordBatch:
     """Passages that occur twice or more among whole groups of runs, as stretches of their texts."""
     counts = table["passages"].to_numpy().astype(np.int64)
-    content = table["bytes"].combine_chunks()
-    hashes = PrefixHashes(np.frombuffer(b"".join(content.to_pylist()), np.uint8))
+    suffixes = Suffixes(np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8))
     lengths = counts + PASSAGE - 1
+    begins = np.cumsum(lengths) - lengths
     run = np.repeat(np.arange(len(counts)), counts)
     nth = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
-    values = hashes.of((np.cumsum(lengths) - lengths)[run] + nth, PASSAGE) ^ table["anchor"].to_numpy().view(np.uint64)[run]
-    order = np.argsort(values, kind="stable")
-    same = np.flatnonzero(values[order][1:] == values[order][:-1])
+    places = begins[run] + nth
+    # Equal passages hold their anchor at the same place, the last one with its hash.
+    anchors = table["anchor"].to_numpy().view(np.uint64)
+    held = suffixes.hashes.of(begins[:, None] + np.arange(CHOICES), ANCHOR) == anchors[:, None]
+    anchor_at = CHOICES - 1 - held[:, ::-1].argmax(1)
+    groups = np.unique(anchors, return_inverse=True)[1][run] * CHOICES + anchor_at[run] - nth
+    order = suffixes.sort(places, groups)
+    near = np.flatnonzero(groups[order][1:] == groups[order][:-1])
+    same = near[suffixes.equal(places[order[near]], places[order[near + 1]])]
     found = np.zeros(len(run), bool)
     found[order[same]] = found[order[same + 1]] = True
     # Neighbouring passages of a run become one stretch.
     first = found & ~(np.append(False, found[:-1]) & (nth > 0))
     last = found & ~(np.append(found[1:], False) & np.append(nth[1:] > 0, False))
-    begins, ends = np.flatnonzero(first), np.flatnonzero(last)
-    rows = pa.array(run[begins])
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last)
+    rows = pa.array(run[starts])
     return pa.RecordBatch.from_arrays(
         [
             table["id"].combine_chunks().take(rows),
             table["text_hash"].combine_chunks().take(rows),
-            pa.array(table["start"].to_numpy()[run[begins]] + nth[begins]),
-            pa.array((ends - begins + 1).astype(np.int32)),
+            pa.array(table["start"].to_numpy()[run[starts]] + nth[starts]),
+            pa.array((ends - starts + 1).astype(np.int32)),
         ],
         ["id", "text_hash", "start", "passages"],
     )

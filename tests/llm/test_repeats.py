@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from loginpulse.llm import repeats
-from loginpulse.llm.repeats import PrefixHashes, remove_repeats
+from loginpulse.llm.repeats import PrefixHashes, Suffixes, remove_repeats
 from tests.llm.helpers import documents
 
 RNG = random.Random(3)
@@ -51,3 +51,16 @@ def test_hashes_depend_on_content_only():
     data = np.frombuffer(b"xxabcabcabd", np.uint8)
     values = PrefixHashes(data).of(np.array([2, 5, 8]), 3)
     assert values[0] == values[1] != values[2]
+
+
+def test_suffixes_sort_like_their_bytes():
+    data = np.frombuffer(("ab" * 200 + BASE[:400] + "ab" * 200 + BASE[:300] * 2).encode(), np.uint8)
+    places = np.random.default_rng(1).permutation(len(data) - 200)
+    groups = places % 3
+    suffixes = Suffixes(data)
+    order = suffixes.sort(places, groups)
+    keys = [(groups[i], data[places[i] : places[i] + 200].tobytes()) for i in order]
+    assert sorted(order) == list(range(len(places)))
+    assert keys == sorted(keys)
+    same = suffixes.equal(places[order[:-1]], places[order[1:]])
+    assert same.tolist() == [a[1] == b[1] for a, b in zip(keys, keys[1:])]
