@@ -6,12 +6,12 @@ strings within a passage, the one with the smallest hash is its anchor; equal
 passages have equal anchors.  Neighbouring passages mostly share an anchor and
 are handled as one run, of about 85.
 
-Runs whose anchor occurs nowhere else hold nothing that repeats.  If all runs of
-an anchor are equal, everything in them does.  Only the other runs, at the edges
-of shared text, are looked at passage by passage: the runs of an anchor meet in
-one task, where the suffixes that start their passages are sorted and equal
-neighbours found.  Anchors with very many runs, such as a line found on every
-page, are instead spread over the cluster passage by passage.
+Runs whose anchor occurs nowhere else hold nothing that repeats, and everything
+in a run that occurs twice as a whole does.  Where the runs of an anchor differ,
+as at the edges of shared text, one of each kind is looked at passage by passage:
+they meet in one task, where the suffixes that start their passages are sorted
+and equal neighbours found.  Anchors with very many kinds of runs, such as a line
+found on every page, are instead spread over the cluster passage by passage.
 
 Hashes come from the prefix sums of a polynomial, so that the hash of any part of
 a text takes one step.  A binary search over them finds how far two suffixes
@@ -41,8 +41,8 @@ CHOICES = PASSAGE - ANCHOR + 1
 #: Texts are read in parts that begin this many passages.
 PART = 1 << 20
 
-#: More runs of one anchor than this are spread passage by passage.
-TASK_RUNS = 8_000
+#: More different runs of one anchor than this are spread passage by passage.
+TASK_RUNS = 20_000
 
 #: Passages compared byte by byte at a time.
 CHECKED = 1 << 16
@@ -306,21 +306,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    found = texts.mapInArrow(
-        _find_runs,
-        f"id {id_type}, text_hash bigint, anchor bigint, content bigint, start bigint, passages int",
-    )
-    anchors = (
-        found.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("runs"), (F.min("content") != F.max("content")).alias("differ"))
-        .where("runs > 1")
+    found = saved(
+        texts.mapInArrow(
+            _find_runs,
+            f"id {id_type}, text_hash bigint, anchor bigint, content bigint, start bigint, passages int",
+        )
     )
-    shared = saved(found.drop("content").join(anchors, "anchor"))
+    kind = ["anchor", "content"]
+    one = [F.first(column).alias(column) for column in ("id", "text_hash", "start", "passages")]
+    kinds = saved(found.groupBy(*kind).agg(F.count(F.lit(1)).alias("copies"), *one))
+    whole = found.join(kinds.where("copies > 1").select(*kind), kind, "left_semi")
 
+    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     open_runs = (
-        shared.where("differ")
+        kinds.join(several, "anchor")
         .groupBy("id", "text_hash")
-        .agg(F.collect_set(F.struct("start", "passages", "anchor", (F.col("runs") > TASK_RUNS).alias("spread"))).alias("runs"))
+        .agg(F.collect_set(F.struct("start", "passages", "anchor", (F.col("kinds") > TASK_RUNS).alias("spread"))).alias("runs"))
     )
 
     def with_texts(table: DataFrame, how: str) -> DataFrame:
@@ -344,8 +345,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id", "text_hash", (F.col("start") + F.col("nth")).alias("start"), F.lit(1).alias("passages")
     )
     stretches = (
-        shared.where("not differ")
-        .select("id", "text_hash", "start", "passages")
+        whole.select("id", "text_hash", "start", "passages")
         .unionByName(together)
         .unionByName(apart)
         .groupBy("id", "text_hash")
