@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loginpulse.functions.times import utc_floor
+from loginpulse.functions.times import MICROS_PER_SECOND, utc_floor
 from loginpulse.operators.running import default_buckets, quantile_cuts, running_aggregate
 
 

@@ -55,8 +55,14 @@ def unmapped_locales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per message, running per-locale and global totals in window order."""
-    rows = rollups.running_visits(_stats(spark, tables_dir))
+    """Per message, running per-locale and global totals in window order.
+
+    Several passes need the messages, so they are decoded once into a table.
+    """
+    stats = _stats(spark, tables_dir)
+    decoded = f"{job_folder(spark, 'running-visits')}/stats"
+    stats.write.parquet(decoded)
+    rows = rollups.running_visits(spark.read.schema(stats.schema).parquet(decoded))
     return rows.select("partition", "offset", "window_end", "locale", "unique_users", "locale_visits", "total_visits", "total_devices")
 
 

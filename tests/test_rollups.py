@@ -1,6 +1,8 @@
 import random
+from datetime import datetime, timezone
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from loginpulse.operators import rollups
@@ -99,3 +101,11 @@ def test_state_window_series_is_dense(spark):
     assert len(rows) == 50 * 5
     got = {(r.locale, int(r.window_start.timestamp())): r.visits for r in rows if r.visits}
     assert got == {("CA", 0): 2, ("TX", 40): 1}
+
+
+def test_state_window_series_with_a_window_in_the_far_future(spark):
+    stats = _stats(spark, [(0, "CA", 2, 2), (40, "TX", 1, 1), (1_773_000_000_000, "CA", 5, 5)])
+    with pytest.raises(Exception, match="too many steps"):
+        rollups.state_window_series(stats, _states(spark)).collect()
+    until = datetime(2030, 1, 1, tzinfo=timezone.utc)
+    assert rollups.state_window_series(stats, _states(spark), until=until).count() == 50 * 5

@@ -185,3 +185,25 @@ def test_stats_dedup_stream_equals_batch_across_batches(spark, sf0001):
     streamed = read_snapshot(spark, f"{work}/table").select(*stats_dedup(spark, sf0001).columns)
     batch = stats_dedup(spark, sf0001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_login_from_the_far_future_closes_no_windows_of_others(spark):
+    work = _work(spark, "test-far-future")
+    topic, sink = FileTopic(f"{work}/in"), TopicSink(folder=f"{work}/out")
+    topic.deliver(['{"user_id":"u0","locale":"A","timestamp":"9000-01-01T00:00:00.000Z"}'])
+    first = 1772463400  # 200 seconds before the messages arrive
+    for user, after in (("u1", 0), ("u2", 5), ("u3", 100)):
+        topic.deliver([clean_value(user=user, locale="A", epoch=first + after)])
+    source = TopicSource.from_folder(topic.folder, max_files_per_trigger=1)
+    jobs.start_login_stats(spark, source, sink, f"{work}/ck", max_ahead="20 minutes").awaitTermination()
+    assert _emitted(spark, sink) == [(first - 20, "A", 2), (first - 10, "A", 2), (first, "A", 2)]
+
+
+def test_dashboard_without_unmapped_locales_or_without_messages(spark):
+    states = spark.createDataFrame([("CA", "California")], "locale string, state_name string")
+    for name, values, visits in (("mapped", [stats_value(0, "CA", 2, 3)], 2), ("empty", [], 0)):
+        work = _work(spark, f"test-dashboard-{name}")
+        topic, tables = FileTopic(f"{work}/in"), DashboardTables(f"{work}/tables")
+        topic.deliver(values, topic="logins.stats")
+        jobs.start_dashboard_feed(spark, TopicSource.from_folder(topic.folder), states, tables, f"{work}/ck").awaitTermination()
+        assert [(r.locale, r.visits) for r in tables.feed(spark).collect()] == [("CA", visits)]
