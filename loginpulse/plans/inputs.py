@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ def topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def all_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three topic dumps as one envelope DataFrame."""
-    frames = [topic(spark, tables_dir, name) for name in TOPICS]
+def all_topics(spark: SparkSession, tables_dir: str, names: Sequence[str] = TOPICS) -> DataFrame:
+    """The topic dumps, by default all three, as one envelope DataFrame."""
+    frames = [topic(spark, tables_dir, name) for name in names]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

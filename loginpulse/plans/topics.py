@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,9 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_messages(inputs.all_topics(spark, tables_dir))
 
 
-def topic_replay(spark: SparkSession, tables_dir: str, name: str = inputs.STATS_TOPIC) -> DataFrame:
-    """Display lines of one topic from its earliest offset; nothing is committed."""
-    return topics.display_lines(inputs.topic(spark, tables_dir, name))
+def topic_replay(spark: SparkSession, tables_dir: str, names: Sequence[str] = inputs.TOPICS) -> DataFrame:
+    """Display lines of topics, each from its earliest offset; nothing is committed."""
+    return topics.display_lines(inputs.all_topics(spark, tables_dir, names))
 
 
 def topic_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
