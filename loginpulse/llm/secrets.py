@@ -3,9 +3,10 @@
 A pattern can only match a text that holds certain three-letter sequences:
 ``password|token`` needs ``pas`` and ``ass`` and ... or ``tok`` and ``oke`` and
 ``ken``.  These conditions are derived from each rule's expression.  Every batch
-of texts is an index segment of its own: the postings of the trigrams that rules
-ask for are built when first needed and intersected, and only the texts that
-remain are searched.  A rule without such a condition searches all texts.
+of texts is an index segment of its own: one pass over the texts builds the
+postings of all their trigrams, those that a rule asks for are looked up and
+intersected, and only the texts that remain are searched.  A rule without such a
+condition searches all texts.
 
 Letters are folded to lower case in the index, which never loses a text.
 """
@@ -18,6 +19,7 @@ from re import _constants as ops
 from re import _parser as expressions
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from pyspark.sql import functions as F
 #: A rule's literal parts are spelled out in at most so many ways; beyond that they form no condition.
 MAX_SPELLINGS = 64
 
+#: Longer texts are indexed in slices of so many characters, to bound the memory it takes.
+SLICE_CHARS = 1_000_000
+
 SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -135,23 +140,40 @@ def trigram_query(pattern: re.Pattern) -> list[Clause]:
     return _conditions(expressions.parse(pattern.pattern, pattern.flags & ~re.UNICODE | re.ASCII))
 
 
+def _trigram_codes(text: str) -> np.ndarray:
+    """The distinct trigrams of a text, each as one number of three times 21 bits, in order."""
+    found = [np.zeros(0, np.uint64)]
+    for start in range(0, len(text) - 2, SLICE_CHARS):
+        codes = np.frombuffer(text[start : start + SLICE_CHARS + 2].encode("utf-32-le"), "<u4").astype(np.uint64)
+        found.append(np.unique(codes[:-2] << np.uint64(42) | codes[1:-1] << np.uint64(21) | codes[2:]))
+    return found[1] if len(found) == 2 else np.unique(np.concatenate(found))
+
+
 class Segment:
-    """A trigram index over a batch of texts, built trigram by trigram on demand."""
+    """A trigram index over a batch of texts.
+
+    ``trigrams`` has every trigram once for each text that holds it, in order, and
+    ``holders`` the numbers of these texts.
+    """
 
     def __init__(self, texts: Sequence[str]):
-        self.texts = texts
-        self._folded = [text.lower() for text in texts]
-        self._postings: dict[str, set[int]] = {}
+        self.size = len(texts)
+        found = [_trigram_codes(text.lower()) for text in texts]
+        trigrams = np.concatenate([np.zeros(0, np.uint64), *found])
+        order = np.argsort(trigrams, kind="stable")
+        self.trigrams = trigrams[order]
+        self.holders = np.repeat(np.arange(self.size, dtype=np.int32), [len(codes) for codes in found])[order]
 
     def postings(self, trigram: str) -> set[int]:
-        if trigram not in self._postings:
-            self._postings[trigram] = {i for i, text in enumerate(self._folded) if trigram in text}
-        return self._postings[trigram]
+        """Numbers of the texts that hold a trigram."""
+        code = _trigram_codes(trigram)[0]
+        first, end = (np.searchsorted(self.trigrams, code, side) for side in ("left", "right"))
+        return set(self.holders[first:end].tolist())
 
     def candidates(self, query: list[Clause]) -> Sequence[int]:
         """Numbers of the texts that meet all conditions, in order."""
         if not query:
-            return range(len(self.texts))
+            return range(self.size)
         met = [set().union(*[set.intersection(*map(self.postings, way)) for way in clause]) for clause in query]
         return sorted(set.intersection(*met))
 

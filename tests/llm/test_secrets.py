@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from loginpulse.llm.secrets import BASE_RULES, RULES, Rule, find_secrets, trigram_query
+from loginpulse.llm.secrets import BASE_RULES, RULES, Rule, Segment, find_secrets, trigram_query
 from tests.llm.helpers import documents, prose
 
 # All credentials below are made up for the test.
@@ -57,6 +57,17 @@ def test_trigram_conditions(pattern, yes, no):
     assert all(map(meets, yes)) and not any(map(meets, no))
 
 
+@pytest.mark.parametrize("slice_chars", [1, 2, 1_000_000])
+def test_segment_indexes_every_trigram_of_its_texts(monkeypatch, slice_chars):
+    monkeypatch.setattr("loginpulse.llm.secrets.SLICE_CHARS", slice_chars)
+    texts = ["abcdabc", "BCDé😀", "ab", ""]
+    held = sorted({(text.lower()[i : i + 3], n) for n, text in enumerate(texts) for i in range(len(text) - 2)})
+    segment = Segment(texts)
+    assert segment.holders.tolist() == [n for _, n in held]
+    assert all(segment.postings(trigram) == {n for other, n in held if other == trigram} for trigram, _ in held)
+    assert segment.postings("xyz") == set()
+
+
 def test_rules_without_trigrams_search_everything():
     assert trigram_query(re.compile("[0-9a-f]{24,}")) == trigram_query(re.compile("ab|[0-9]+")) == []
 
