@@ -62,7 +62,8 @@ def resolve(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFram
     Full responses are those with status 200.  Returns for each revisit its id
     and URLs, ``outcome`` (``resolved``, ``changed`` if a validator differs, or
     ``missing`` without an earlier response), ``refers_to`` (the response's id)
-    and the merged ``headers``; the last two are null unless resolved.
+    and the merged ``headers`` as (name, value) pairs sorted by name; the last two
+    are null unless resolved.
 
     A revisit without validators trusts the server's word.  Revisits without URL
     or time are missing a response.  Of responses at the same moment, the one
@@ -100,11 +101,14 @@ def resolve(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFram
     resolved = F.col("found").isNotNull() & agrees("etag") & agrees("last-modified")
     fresh = F.map_filter("headers", lambda name, _: ~name.isin(*STORED_HEADERS))
     kept = F.map_filter(stored, lambda name, _: ~F.map_contains_key(fresh, name))
+    merged = F.transform(
+        F.map_entries(F.map_concat(kept, fresh)), lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value"))
+    )
     return found.select(
         "record_id",
         "url",
         "canonical_url",
         F.when(F.col("found").isNull(), "missing").when(resolved, "resolved").otherwise("changed").alias("outcome"),
         F.when(resolved, F.col("found.record_id")).alias("refers_to"),
-        F.when(resolved, F.map_concat(kept, fresh)).alias("headers"),
+        F.when(resolved, F.array_sort(merged)).alias("headers"),
     )

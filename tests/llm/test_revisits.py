@@ -39,7 +39,12 @@ def test_latest_earlier_full_response_counts(spark):
 def test_fresh_headers_replace_stored_ones_but_for_the_body(spark):
     stored = {"Content-Length": "9", "Age": "0", "Server": "s"}
     rows = [response(1, "http://a.com/", 0, **stored), revisit(2, "http://a.com", 1, **{"content-length": "0", "AGE": "5", "Date": "d"})]
-    assert outcomes(spark, rows)[2][2] == {"content-length": "9", "age": "5", "server": "s", "date": "d"}
+    assert outcomes(spark, rows)[2][2] == [("age", "5"), ("content-length", "9"), ("date", "d"), ("server", "s")]
+
+
+def test_results_can_be_compared_and_deduplicated(spark):
+    rows = [response(1, "http://a.com/", 0, Server="s"), revisit(2, "http://a.com", 1), revisit(2, "http://a.com", 1)]
+    assert resolve(spark.createDataFrame(rows, SCHEMA)).distinct().count() == 1
 
 
 def test_a_page_captured_very_often(spark):
