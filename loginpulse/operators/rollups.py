@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginpulse.functions.times import MICROS_PER_SECOND, utc_floor
-from loginpulse.operators.running import default_buckets, quantile_cuts, running_aggregate
+from loginpulse.operators.running import SLICE, ordered_slices, running_aggregate
 
 
 def visits_by_locale(stats: DataFrame) -> DataFrame:
@@ -114,25 +114,11 @@ def running_visits(stats: DataFrame) -> DataFrame:
 
     Order: window_end, locale, broker time, partition, offset (nulls first).
     """
-    order = [F.col(c).asc_nulls_first() for c in ("window_end", "locale", "broker_time", "partition", "offset")]
-    key = F.struct(
-        F.unix_micros("window_end").alias("w"),
-        F.col("locale").alias("l"),
-        F.unix_micros("broker_time").alias("b"),
-        F.col("partition").alias("p"),
-        F.col("offset").alias("o"),
-    )
-    cuts = quantile_cuts(stats, key, default_buckets(stats))
-    per_locale = running_aggregate(
-        stats, order, {"locale_visits": ("unique_users", "sum")}, bucket_key=key, partition_by=["locale"], cuts=cuts
-    )
-    return running_aggregate(
-        per_locale,
-        order,
-        {"total_visits": ("unique_users", "sum"), "total_devices": ("distinct_devices", "sum")},
-        bucket_key=key,
-        cuts=cuts,
-    )
+    order = ("window_end", "locale", "broker_time", "partition", "offset")
+    totals = {"total_visits": ("unique_users", "sum"), "total_devices": ("distinct_devices", "sum")}
+    rows = running_aggregate(ordered_slices(stats, *order), order, totals)
+    per_locale = running_aggregate(rows, order, {"locale_visits": ("unique_users", "sum")}, partition_by=["locale"])
+    return per_locale.drop(SLICE)
 
 
 def visits_timeline(stats: DataFrame, states: DataFrame) -> DataFrame:

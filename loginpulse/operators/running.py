@@ -1,17 +1,12 @@
-"""Running (cumulative) aggregates without a single-partition window.
+"""Running totals and "the row before" without a single-partition window.
 
 A window function ordered over a whole table, ``sum(x) OVER (ORDER BY t)``,
-sends every row to one task.  Here the rows are cut into ordered buckets by
-quantiles of a numeric order key; each bucket computes its own running value
-in parallel, and a small table of per-bucket totals (one row per bucket and
-group) supplies the carry from all earlier buckets.  The result equals the
-single-window answer.
-
-Buckets are cut on the whole order key (a struct of the order columns), so
-rows sharing one leading value, such as one hot timestamp, are still split
-over many buckets.  Cut points come from a sorted sample of bounded size
-(about 32 rows per bucket) collected on the driver; they then appear as
-literals in the plan, so a retried task re-derives the same buckets.
+sends every row to one task, and one partitioned by user sends every login of
+a scripted account there.  Here Spark cuts the rows into slices that follow one
+another in the whole order, so even one hot user or timestamp is spread over
+many slices.  Each slice is scanned on its own, and a small table with one
+row per slice carries over what the slices before it hold.  The results equal
+those of a single window.
 """
 
 from __future__ import annotations
@@ -20,121 +15,80 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
-_BUCKET = "_bucket"
+from loginpulse.sources.workspace import saved
 
+#: Number of the slice that a row belongs to.
+SLICE = "_slice"
 
-def _bucket_of(key: Column, cuts: Sequence, lo: int, hi: int) -> Column:
-    """Number of cut points <= key, as a balanced tree of comparisons."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < cuts[mid], _bucket_of(key, cuts, lo, mid)).otherwise(
-        _bucket_of(key, cuts, mid + 1, hi)
-    )
+_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def quantile_cuts(df: DataFrame, key: Column, buckets: int, per_bucket: int = 32) -> list:
-    """Cut points splitting the rows of ``df`` into about ``buckets`` ordered groups.
+def ordered_slices(rows: DataFrame, *order: str, slices: int | None = None) -> DataFrame:
+    """``rows`` with column ``_slice``: rows of a slice come before those of all later slices.
 
-    ``key`` may be a struct; a sample of about ``per_bucket`` rows per bucket
-    is sorted by Spark and collected, and every ``per_bucket``-th key becomes
-    a cut point.  Returns literal columns, ascending and distinct.
+    ``order`` names the columns to order by, ascending with nulls first; it
+    should tell any two rows apart, so that no slice outgrows the others.  By
+    default there is a slice for each shuffle partition, whose number is set to
+    suit the data's size.  The slices are written to shared storage once, so
+    that later steps, and retries of them, see the same cuts.
     """
-    if buckets <= 1:
-        return []
-    keyed = df.select(key.alias("_k"))
-    rows = keyed.count()
-    if rows == 0:
-        return []
-    fraction = min(1.0, buckets * per_bucket / rows)
-    sample = keyed.sample(False, fraction, seed=17) if fraction < 1.0 else keyed
-    data_type = keyed.schema["_k"].dataType
-    values = [r["_k"] for r in sample.where(F.col("_k").isNotNull()).orderBy("_k").collect()]
-    step = max(1, len(values) // buckets)
-    picked = []
-    for v in values[step::step]:
-        if not picked or picked[-1] != v:
-            picked.append(v)
-    return [_literal(v, data_type) for v in picked]
-
-
-def _literal(value, data_type) -> Column:
-    if isinstance(data_type, T.StructType):
-        return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in data_type.fields])
-    return F.lit(value).cast(data_type)
-
-
-def default_buckets(df: DataFrame) -> int:
-    """Four buckets for each shuffle partition, whose number is set to suit the data's size."""
-    return max(8, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    count = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return saved(rows.repartitionByRange(count, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_aggregate(
-    df: DataFrame,
-    order_by: Sequence[Column],
+    slices: DataFrame,
+    order: Sequence[str],
     measures: Mapping[str, tuple[str, str]],
     *,
-    bucket_key: Column,
     partition_by: Sequence[str] = (),
     include_current: bool = True,
-    buckets: int | None = None,
-    cut_source: DataFrame | None = None,
-    cuts: list | None = None,
 ) -> DataFrame:
     """Add running aggregates ``{out: (input column, "sum"|"max"|"min")}``.
 
-    ``order_by`` is the full row order (ascending, nulls first);
-    ``bucket_key`` is an expression that never decreases along that order,
-    best a struct of all order columns as numbers or text (struct comparison
-    puts null fields first, as the order does).  Rows are cut into about
-    ``buckets`` ordered buckets at cut points sampled from ``cut_source``
-    (default ``df``), or at the given ``cuts`` (from :func:`quantile_cuts`),
-    which lets several passes share one sample.
+    ``slices`` comes from :func:`ordered_slices` with the same ``order``.
     ``include_current=False`` aggregates only strictly earlier rows.  Groups
-    in ``partition_by`` keep separate totals.
+    in ``partition_by`` keep separate totals; nulls form a group.
     """
-    if cuts is None:
-        buckets = buckets or default_buckets(df)
-        source = cut_source if cut_source is not None else df
-        cuts = quantile_cuts(source.select(bucket_key.alias("_k")), F.col("_k"), buckets)
-    bucket = F.when(bucket_key.isNull(), F.lit(-1)).otherwise(_bucket_of(bucket_key, cuts, 0, len(cuts)))
-    rows = df.withColumn(_BUCKET, bucket)
-    parts = list(partition_by)
-
-    upper = Window.currentRow if include_current else -1
-    inside = Window.partitionBy(*parts, _BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, upper)
-    rows = rows.withColumns({f"_in_{out}": _AGGS[fn](src).over(inside) for out, (src, fn) in measures.items()})
-
-    # Bucket totals come from the windowed rows, so both branches of the join
-    # below read the same shuffle output and the input is computed once.
-    totals = rows.groupBy(*parts, _BUCKET).agg(
-        *[_AGGS[fn](src).alias(f"_tot_{out}") for out, (src, fn) in measures.items()]
+    groups = list(partition_by)
+    inside = Window.partitionBy(SLICE, *groups).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if include_current else -1
     )
-    before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *[F.col(p).alias(f"_p_{p}") for p in parts],
-        F.col(_BUCKET).alias("_p_bucket"),
-        *[_AGGS[fn](f"_tot_{out}").over(before).alias(f"_carry_{out}") for out, (src, fn) in measures.items()],
+    earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = slices.groupBy(SLICE, *groups).agg(*[_AGGS[fn](column).alias(out) for out, (column, fn) in measures.items()])
+    carried = totals.select(
+        F.col(SLICE).alias("_of"),
+        *[F.col(group).alias(f"_of_{group}") for group in groups],
+        *[_AGGS[fn](out).over(earlier).alias(f"_carried_{out}") for out, (_, fn) in measures.items()],
     )
-    if not parts:
-        # One carry row per bucket: a table of known, small size.
-        carry = F.broadcast(carry)
-    cond = [rows[_BUCKET] == carry["_p_bucket"]] + [rows[p].eqNullSafe(carry[f"_p_{p}"]) for p in parts]
-    joined = rows.join(carry, cond, "left")
-
-    outs = {}
-    for out, (src, fn) in measures.items():
-        inner, prior = F.col(f"_in_{out}"), F.col(f"_carry_{out}")
+    if not groups:
+        carried = F.broadcast(carried)  # one row for each slice
+    same = [F.col(SLICE) == F.col("_of")] + [F.col(group).eqNullSafe(F.col(f"_of_{group}")) for group in groups]
+    rows = slices.withColumns({f"_in_{out}": _AGGS[fn](column).over(inside) for out, (column, fn) in measures.items()})
+    rows = rows.join(carried, same, "left")
+
+    def combined(out: str, fn: str) -> Column:
+        here, before = F.col(f"_in_{out}"), F.col(f"_carried_{out}")
         if fn == "sum":
-            outs[out] = F.when(inner.isNull() & prior.isNull(), None).otherwise(
-                F.coalesce(prior, F.lit(0)) + F.coalesce(inner, F.lit(0))
-            )
-        elif fn == "max":
-            outs[out] = F.greatest(prior, inner)
-        else:
-            outs[out] = F.least(prior, inner)
-    drop = [c for c in joined.columns if c.startswith(("_in_", "_carry_", "_p_"))] + [_BUCKET]
-    return joined.withColumns(outs).drop(*drop)
+            return F.coalesce(here + before, here, before)
+        return (F.greatest if fn == "max" else F.least)(here, before)
+
+    return rows.select(*slices.columns, *[combined(out, fn).alias(out) for out, (_, fn) in measures.items()])
+
+
+def with_previous(slices: DataFrame, group: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``, a struct of ``columns`` of the row before in the same group, or null.
+
+    ``slices`` comes from :func:`ordered_slices` by ``group`` and then ``order``.
+    Rows without a group have no row before them.
+    """
+    row = F.struct(group, *columns)
+    in_slice = Window.partitionBy(SLICE).orderBy(group, *order)
+    last = slices.groupBy(SLICE).agg(F.max_by(row, F.struct(group, *order)).alias("_last"))
+    carried = last.select(F.col(SLICE).alias("_of"), F.lag("_last").over(Window.orderBy(SLICE)).alias("_carried"))
+    rows = slices.withColumn("_before", F.lag(row).over(in_slice))
+    rows = rows.join(F.broadcast(carried), F.col(SLICE) == F.col("_of"), "left")  # one row for each slice
+    before = F.coalesce("_before", "_carried")
+    same = before[group] == F.col(group)
+    return rows.select(*slices.columns, F.when(same, F.struct(*[before[c].alias(c) for c in columns])).alias("previous"))

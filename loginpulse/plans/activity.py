@@ -90,8 +90,7 @@ def unk_locale_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean logins that arrived behind the one-minute watermark, in arrival order."""
     rows = _logins(spark, tables_dir, ("locale", "timestamp"), keep=inputs.with_broker_time())
-    raw = inputs.topic(spark, tables_dir, inputs.CLEAN_TOPIC)
-    return activity.late_arrivals(rows, cut_source=raw)
+    return activity.late_arrivals(rows)
 
 
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from loginpulse.operators import quality, rollups
 from loginpulse.operators.windows import window_stats_with_check, within_tolerance
 from loginpulse.plans import inputs
 from loginpulse.plans.windows import login_stats_exact
-from loginpulse.sources.workspace import job_folder
+from loginpulse.sources.workspace import job_folder, saved
 
 STATS_COLUMNS = ("partition", "offset", "message_key", "window_start", "window_end", "locale", "unique_users", "distinct_devices")
 
@@ -59,10 +59,7 @@ def running_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Several passes need the messages, so they are decoded once into a table.
     """
-    stats = _stats(spark, tables_dir)
-    decoded = f"{job_folder(spark, 'running-visits')}/stats"
-    stats.write.parquet(decoded)
-    rows = rollups.running_visits(spark.read.schema(stats.schema).parquet(decoded))
+    rows = rollups.running_visits(saved(_stats(spark, tables_dir)))
     return rows.select("partition", "offset", "window_end", "locale", "unique_users", "locale_visits", "total_visits", "total_devices")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +36,14 @@ def shared_checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{shared_checkpoint_root(spark)}/loginpulse/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """``rows``, written once as Parquet under the shared checkpoint root and read back.
+
+    What follows no longer depends on the tasks that computed them, so a lost
+    executor costs no recomputation and repeated use no second pass.
+    """
+    path = f"{job_folder(rows.sparkSession, 'tables')}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loginpulse.operators import rollups
-from loginpulse.operators.running import running_aggregate
+from loginpulse.operators.running import ordered_slices, running_aggregate, with_previous
 
 STATES = ["AK", "AL", "AR", "AZ", "CA", "CO", "CT", "DE", "FL", "GA", "HI", "IA", "ID", "IL", "IN", "KS", "KY", "LA", "MA", "MD",
           "ME", "MI", "MN", "MO", "MS", "MT", "NC", "ND", "NE", "NH", "NJ", "NM", "NV", "NY", "OH", "OK", "OR", "PA", "RI", "SC",
@@ -66,11 +66,11 @@ def test_running_aggregate_matches_single_window(spark):
     n = 3000
     rows = [(rnd.choice(["a", "b", None]), rnd.choice([None] + list(range(40))), i, rnd.randint(-5, 20)) for i in range(n)]
     df = spark.createDataFrame(rows, "g string, k int, tie int, v int")
-    order = [F.col("k").asc_nulls_first(), F.col("tie").asc_nulls_first()]
+    order = ("k", "tie")
     got = running_aggregate(
-        df, order, {"s": ("v", "sum"), "m": ("v", "max")}, bucket_key=F.col("k"), partition_by=["g"], buckets=7
+        ordered_slices(df, *order, slices=7), order, {"s": ("v", "sum"), "m": ("v", "max")}, partition_by=["g"]
     ).toPandas()
-    prior = running_aggregate(df, order, {"p": ("v", "max")}, bucket_key=F.col("k"), include_current=False, buckets=5).toPandas()
+    prior = running_aggregate(ordered_slices(df, *order, slices=5), order, {"p": ("v", "max")}, include_current=False).toPandas()
     pdf = pd.DataFrame(rows, columns=["g", "k", "tie", "v"])
     pdf["k_sort"] = pdf["k"].fillna(-(10**9))
     pdf = pdf.sort_values(["k_sort", "tie"])
@@ -85,6 +85,18 @@ def test_running_aggregate_matches_single_window(spark):
     assert ((p == e) | (p.isna() & e.isna())).all()
 
 
+def test_row_before_in_the_same_group(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["hot", "hot", "a", "b", "", None]), rnd.choice([None, 1, 2, 3]), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, k int, tie int")
+    found = with_previous(ordered_slices(df, "g", "k", "tie", slices=9), "g", ("k", "tie"), ["tie"]).collect()
+    before, last = {}, {}
+    for group, _, tie in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[2])):
+        before[tie], last[group] = last.get(group) if group is not None else None, tie
+    assert {r.tie: r.previous and r.previous.tie for r in found} == before
+    assert with_previous(ordered_slices(df.limit(0), "g", "k"), "g", ("k",), ["tie"]).count() == 0
+
+
 def test_first_arrivals_keeps_earliest_copy(spark):
     rows = [(0, 0, 300, 10, "CA", 5), (1, 0, 100, 10, "CA", 7), (0, 1, 100, 10, "CA", 9), (0, 2, 50, 20, None, 1), (0, 3, 60, 20, None, 2)]
     df = spark.createDataFrame(rows, "partition int, offset long, bt long, s long, locale string, unique_users long").select(

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from loginpulse.operators import quality
-from loginpulse.operators.running import running_aggregate
+from loginpulse.operators.running import SLICE, ordered_slices, running_aggregate
 from loginpulse.operators.windows import flatten_windows, window_stats
 from loginpulse.schemas import ENVELOPE
 from tests.helpers import envelope_rows
@@ -44,7 +44,8 @@ def test_running_total_with_a_hot_leading_key(spark):
     rnd = random.Random(5)
     rows = [(0 if i % 3 == 0 else rnd.randint(1, 1000), i, rnd.randint(1, 9)) for i in range(9000)]
     df = spark.createDataFrame(rows, "k long, tie long, v long").repartition(8)
-    got = running_aggregate(df, [F.col("k"), F.col("tie")], {"s": ("v", "sum")}, bucket_key=F.struct("k", "tie"), buckets=16)
+    order = ("k", "tie")
+    got = running_aggregate(ordered_slices(df, *order, slices=16), order, {"s": ("v", "sum")})
     result = {r.tie: r.s for r in got.collect()}
     total, expected = 0, {}
     for k, tie, v in sorted(rows):
@@ -53,12 +54,10 @@ def test_running_total_with_a_hot_leading_key(spark):
     assert result == expected
 
 
-def test_hot_leading_value_is_split_across_buckets(spark):
-    from loginpulse.operators.running import quantile_cuts
-
+def test_hot_leading_value_is_split_over_slices(spark):
     rows = [(0 if i % 3 else i, i) for i in range(6000)]
     df = spark.createDataFrame(rows, "k long, tie long")
-    cuts = quantile_cuts(df, F.struct("k", "tie"), 12)
-    values = spark.createDataFrame([(1,)], "x int").select(*[c.alias(f"c{i}") for i, c in enumerate(cuts)]).first()
-    leading = [values[f"c{i}"]["k"] for i in range(len(cuts))]
-    assert leading.count(0) >= 4
+    slices = ordered_slices(df, "k", "tie", slices=12)
+    assert slices.where("k = 0").select(SLICE).distinct().count() >= 4
+    sizes = [r["count"] for r in slices.groupBy(SLICE).count().collect()]
+    assert max(sizes) < 2 * len(rows) / 12
