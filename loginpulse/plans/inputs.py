@@ -12,6 +12,7 @@ from loginpulse.sources.tables import read_table
 
 LOGIN_TOPIC = "login_topic"
 CLEAN_TOPIC = "clean_topic"
+CLEAN_HISTORY = "clean_history"
 STATS_TOPIC = "stats_topic"
 STATES = "us_states"
 TOPICS = (LOGIN_TOPIC, CLEAN_TOPIC, STATS_TOPIC)
@@ -44,11 +45,20 @@ def clean_logins(spark, tables_dir, **kw) -> DataFrame:
     return clean_login_decode(topic(spark, tables_dir, CLEAN_TOPIC), **kw)
 
 
+def history_logins(spark, tables_dir, **kw) -> DataFrame:
+    return clean_login_decode(topic(spark, tables_dir, CLEAN_HISTORY), **kw)
+
+
 def stats_records(spark, tables_dir, *, defaults: bool = True, **kw) -> DataFrame:
     rows = stats_decode(topic(spark, tables_dir, STATS_TOPIC), **kw)
     return stats_defaults(rows) if defaults else rows
 
 
+def with_arrival():
+    """``keep`` mapping: message id plus the broker timestamp as ``arrival``."""
+    return {"partition": F.col("partition"), "offset": F.col("offset"), "arrival": F.col("timestamp")}
+
+
 def with_broker_time(**extra):
     """``keep`` mapping: message id plus the broker timestamp as ``broker_time``."""
     keep = {"partition": F.col("partition"), "offset": F.col("offset"), "broker_time": F.col("timestamp")}

@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` file reads the topic tables and ``us_states`` as views of
 those names and computes the same rows as the job of the same name in
-:mod:`loginpulse.plans`, with an independent engine.
+:mod:`loginpulse.plans`, with an independent engine.  ``{history_logins}`` in a
+file stands for the definitions in ``shared/history_logins.sql``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,10 @@ from importlib import resources
 
 def job_sql(name: str) -> str:
     """The SQL text of ``<name>.sql``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    folder = resources.files(__name__)
+    text = folder.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    shared = folder.joinpath("shared/history_logins.sql").read_text(encoding="utf-8")
+    return text.replace("{history_logins}", shared.strip())
 
 
 def available() -> list[str]:

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from loginpulse.operators import topics as topic_ops
 from loginpulse.operators.records import envelope_decode, stats_decode
 from loginpulse.plans import inputs
-from loginpulse.sources.landing import land_topic, midpoint_offsets
+from loginpulse.plans.dashboard import latest_record
+from loginpulse.sources.landing import land_by_arrival, land_topic, midpoint_offsets
 from loginpulse.sources.topics import TopicSink, TopicSource
 from loginpulse.sources.workspace import job_folder
 from loginpulse.streaming import jobs
+from loginpulse.streaming.daily import DailyTables, start_daily_login_rollup
 from loginpulse.streaming.jobs import DashboardTables, Trigger
 from loginpulse.streaming.snapshots import read_snapshot
 
@@ -29,6 +31,25 @@ def _run(query) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def _run_with_a_stop(start) -> None:
+    """Start a job, stop it once a micro-batch has committed, and let a second start read the rest."""
+    first = start(Trigger(available_now=False))
+    try:
+        while first.isActive and not first.recentProgress:
+            first.awaitTermination(0.2)
+    finally:
+        first.stop()
+    if first.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {first.exception()}")
+    _run(start(Trigger()))
+
+
+def _by_arrival(spark: SparkSession, tables_dir: str, name: str, work: str, batches: int = 4) -> TopicSource:
+    """A topic table as a stream of several micro-batches in order of arrival."""
+    files = land_by_arrival(inputs.topic(spark, tables_dir, name), f"{work}/landed", batches)
+    return TopicSource.from_folder(f"{work}/landed", max_files_per_trigger=files)
+
+
 def published_stats(spark: SparkSession, sink: TopicSink) -> DataFrame:
     """Stats rows a stats job published, decoded back from their JSON values."""
     rows = stats_decode(sink.read(spark), keep={}, payload_key=True)
@@ -61,15 +82,7 @@ def clean_logins_restart(spark: SparkSession, tables_dir: str, batch_size: int =
     sink = TopicSink(folder=f"{work}/clean", topic="logins.clean")
     checkpoint = f"{work}/checkpoint"
 
-    first = jobs.start_clean_logins(spark, source, sink, checkpoint, trigger=Trigger(available_now=False))
-    try:
-        while first.isActive and not first.recentProgress:
-            first.awaitTermination(0.2)
-    finally:
-        first.stop()
-    if first.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {first.exception()}")
-    _run(jobs.start_clean_logins(spark, source, sink, checkpoint))
+    _run_with_a_stop(lambda trigger: jobs.start_clean_logins(spark, source, sink, checkpoint, trigger=trigger))
     return envelope_decode(sink.read(spark))
 
 
@@ -166,3 +179,50 @@ def stats_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
             [], "partition INT, offset BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, locale STRING, unique_users BIGINT, distinct_devices BIGINT"
         )
     return snapshot.select(*columns)
+
+
+def bounded_login_stats(spark: SparkSession, tables_dir: str, ahead: str = "30 seconds", behind: str = "1 day") -> DataFrame:
+    """The stats job without logins whose event time is implausible against their arrival.
+
+    One such login from the far future would otherwise close all windows.  The
+    topic comes in order of arrival, and the job is stopped and restarted once.
+    """
+    work = job_folder(spark, "bounded-login-stats")
+    sink = TopicSink(folder=f"{work}/stats", topic="logins.stats")
+    source = _by_arrival(spark, tables_dir, inputs.CLEAN_TOPIC, work)
+    _run_with_a_stop(lambda trigger: jobs.start_login_stats(
+        spark, source, sink, f"{work}/checkpoint", max_ahead=ahead, max_behind=behind, trigger=trigger
+    ))
+    return published_stats(spark, sink)
+
+
+def daily_login_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins, users and devices per event date and locale, corrected as late logins arrive."""
+    work = job_folder(spark, "daily-login-rollup")
+    tables = DailyTables(f"{work}/tables")
+    source = _by_arrival(spark, tables_dir, inputs.CLEAN_HISTORY, work)
+    _run(start_daily_login_rollup(spark, source, tables, f"{work}/checkpoint"))
+    return tables.counts.read(spark)
+
+
+def dashboard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's totals after a stop and restart of its stream: one row."""
+    work = job_folder(spark, "dashboard-totals")
+    tables = DashboardTables(f"{work}/tables")
+    source = _by_arrival(spark, tables_dir, inputs.STATS_TOPIC, work)
+    states = inputs.states(spark, tables_dir)
+    _run_with_a_stop(lambda trigger: jobs.start_dashboard_feed(spark, source, states, tables, f"{work}/checkpoint", trigger=trigger))
+    totals = tables.read(spark, "totals")
+    return totals.select(F.col("total_visits").alias("visits"), F.col("total_devices").alias("devices"), "messages")
+
+
+def dashboard_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest record that the dashboard's stream keeps, and whether a batch run finds the same."""
+    work = job_folder(spark, "dashboard-latest")
+    tables = DashboardTables(f"{work}/tables")
+    source = _by_arrival(spark, tables_dir, inputs.STATS_TOPIC, work)
+    _run(jobs.start_dashboard_feed(spark, source, inputs.states(spark, tables_dir), tables, f"{work}/checkpoint"))
+    kept = tables.read(spark, "latest")
+    again = latest_record(spark, tables_dir).withColumn("_found", F.lit(True)).alias("again")
+    same = [F.col(f"kept.{column}").eqNullSafe(F.col(f"again.{column}")) for column in kept.columns]
+    return kept.alias("kept").join(again, same, "left").select("kept.*", F.coalesce("_found", F.lit(False)).alias("matches"))

@@ -32,3 +32,21 @@ def midpoint_offsets(offsets: DataFrame) -> dict[int, int]:
     """
     mid = F.floor((F.col("earliest_offset") + F.col("next_offset")) / 2).cast("long")
     return {int(r["partition"]): int(r["start"]) for r in offsets.select("partition", mid.alias("start")).collect()}
+
+
+def land_by_arrival(topic: DataFrame, folder: str, batches: int) -> int:
+    """Write envelope rows in ``batches`` steps of broker time, as they would have come in.
+
+    Returns the number of files of a step, for ``maxFilesPerTrigger``: a file
+    stream takes the oldest files first, so it then sees about that many
+    micro-batches in order of arrival.
+    """
+    at = F.coalesce(F.unix_micros("timestamp"), F.lit(-(2**63)))
+    shares = [i / batches for i in range(1, batches)]
+    cuts = topic.select(F.percentile_approx(at, shares)).first()[0] or []
+    files = max(1, -(-topic.rdd.getNumPartitions() // batches))
+    for lower, upper in zip([None, *cuts], [*cuts, None]):
+        step = topic if lower is None else topic.where(at >= lower)
+        step = step if upper is None else step.where(at < upper)
+        step.coalesce(files).write.mode("append").parquet(folder)
+    return files

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("login_topic", "clean_topic", "stats_topic", "us_states", "events")
+TABLES = ("login_topic", "clean_topic", "clean_history", "stats_topic", "us_states", "events")
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
