@@ -160,3 +160,23 @@ def within_tolerance(estimate, exact, tolerance: float = 0.15, floor: int = 2):
     """``|estimate - exact| <= max(floor, tolerance * exact)``."""
     est, ex = F.col(estimate), F.col(exact)
     return F.abs(est - ex) <= F.greatest(F.lit(float(floor)), F.lit(tolerance) * ex)
+
+
+def compare_stats(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old and new counts of every window and locale found in either, and how they changed.
+
+    ``change`` is ``added``, ``removed``, ``changed`` or ``unchanged``; the counts of
+    a side that lacks the group are null.
+    """
+
+    def side(stats: DataFrame, name: str) -> DataFrame:
+        counts = F.struct(F.col("unique_users").alias("users"), F.col("distinct_devices").alias("devices"))
+        return stats.select("window_start", "window_end", "locale", counts.alias(name))
+
+    both = side(old, "old").unionByName(side(new, "new"), allowMissingColumns=True)
+    groups = both.groupBy("window_start", "window_end", "locale").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.col("old") != F.col("new"), "changed")
+    return groups.select(
+        "window_start", "window_end", "locale", F.col("old.users").alias("old_users"), F.col("old.devices").alias("old_devices"),
+        F.col("new.users").alias("new_users"), F.col("new.devices").alias("new_devices"), change.otherwise("unchanged").alias("change"),
+    )

@@ -32,8 +32,11 @@ def _run(query) -> None:
 
 
 def _run_with_a_stop(start) -> None:
-    """Start a job, stop it once a micro-batch has committed, and let a second start read the rest."""
-    first = start(Trigger(available_now=False))
+    """Start a job, stop it once a micro-batch has committed, and let a second start read the rest.
+
+    The next micro-batch would come an hour later, so the stop interrupts none.
+    """
+    first = start(Trigger(available_now=False, processing_time="1 hour"))
     try:
         while first.isActive and not first.recentProgress:
             first.awaitTermination(0.2)
@@ -44,7 +47,7 @@ def _run_with_a_stop(start) -> None:
     _run(start(Trigger()))
 
 
-def _by_arrival(spark: SparkSession, tables_dir: str, name: str, work: str, batches: int = 4) -> TopicSource:
+def _by_arrival(spark: SparkSession, tables_dir: str, name: str, work: str, batches: int = 3) -> TopicSource:
     """A topic table as a stream of several micro-batches in order of arrival."""
     files = land_by_arrival(inputs.topic(spark, tables_dir, name), f"{work}/landed", batches)
     return TopicSource.from_folder(f"{work}/landed", max_files_per_trigger=files)
