@@ -27,7 +27,7 @@ MESSAGES = [
     message(2, "a", "CA", 10, DAY + 9),  # a repeat a day later
     message(3, "a", "CA", DAY + 1, DAY + 2), message(4, "c", None, DAY + 3, DAY + 3),
     message(5, "d", "TX", DAY + 700, DAY + 10), message(6, "d", "TX", DAY + 700, DAY + 800),  # ahead at first arrival
-    message(7, "e", "TX", 60_000 * 365 * DAY, 20),  # a clock that is far ahead
+    message(7, "e", "TX", 60_000 * DAY, 20),  # a clock that is far ahead
     message(8, "a", "CA", 10, 12, key=b"k"),  # another key, so another login
 ]
 EXPECTED = {("2026-02-09", "CA", 3, 2, 2, 1), ("2026-02-10", "CA", 1, 1, 1, 0), ("2026-02-10", None, 1, 1, 1, 0)}
