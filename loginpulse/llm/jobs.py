@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginpulse.llm import exact_copies, mixing, near_copies, packing, page_text, quality_rules, repeats, secrets, url_rules
+from loginpulse.llm import collocations, exact_copies, mixing, near_copies, packing, page_text, quality_rules, repeats, secrets, url_rules
 from loginpulse.sources.tables import read_table
 
 
@@ -85,3 +85,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The URL rule that decides on every page."""
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), url_rules.rule_table(spark))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language that occur 100 times or more."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
