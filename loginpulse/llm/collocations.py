@@ -56,9 +56,10 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 class Scanner:
-    """Finds the words of texts as numbers, many at a time."""
+    """Finds the words of texts as numbers, many at a time; ``kind`` says which bytes part words and phrases."""
 
-    def __init__(self) -> None:
+    def __init__(self, kind: np.ndarray = _KIND) -> None:
+        self._kind = kind
         self._up = _powers(_BASE, 0)
         self._down = self._up
 
@@ -68,7 +69,7 @@ class Scanner:
         if len(self._up) <= len(data):
             self._up = _powers(_BASE, len(data) + 1)
             self._down = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
-        kind = _KIND[data]
+        kind = self._kind[data]
         edges = np.flatnonzero(np.diff(np.concatenate(([0], (kind == _WORD).view(np.int8), [0]))))
         starts, ends = edges[::2], edges[1::2]
         # Sums of byte times power give each word's hash by one subtraction, wherever it stands.

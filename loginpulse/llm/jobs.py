@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginpulse.llm import collocations, exact_copies, mixing, near_copies, packing, page_text, quality_rules, repeats, secrets, url_rules
+from loginpulse.llm import collocations, exact_copies, mixing, near_copies, packing, page_text, quality_rules, repeats, secrets, text_probability, url_rules
 from loginpulse.sources.tables import read_table
 
 
@@ -90,3 +90,10 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language that occur 100 times or more."""
     return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document; a seventh of them is held out from training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return text_probability.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))
