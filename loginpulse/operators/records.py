@@ -24,8 +24,8 @@ from loginpulse.schemas import (
     without_fields,
 )
 
-#: Parse and print timestamps in UTC whatever the session time zone.
-JSON_OPTIONS = {"timeZone": "UTC"}
+#: Standard JSON only, with timestamps in UTC whatever the session time zone.
+JSON_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false"}
 
 
 def message_id() -> dict[str, Column]:
@@ -47,6 +47,19 @@ def check_payload_schema(schema: T.StructType) -> None:
         )
 
 
+def one_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of a text that is exactly one JSON object, else null.
+
+    JSON readers stop after the first value.  Between brackets, whatever follows
+    it would have to make a readable list of one.
+    """
+    closed = F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+    listed = F.from_json(F.concat(F.lit("["), closed, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    # The list is bound to a name, so that it is parsed once.
+    only = F.transform(F.array(listed), lambda objects: F.when(F.size(objects) == 1, F.get(objects, F.lit(0))))
+    return F.get(only, F.lit(0))
+
+
 def parsed_fields(text: Column, schema: T.StructType) -> Column:
     """A generator yielding the payload's fields as columns, one row per message.
 
@@ -56,7 +69,7 @@ def parsed_fields(text: Column, schema: T.StructType) -> Column:
     parse, the most expensive step of every job.  A null or unreadable value
     still yields one row, with null fields.
     """
-    return F.inline(F.array(F.from_json(text, schema, JSON_OPTIONS)))
+    return F.inline(F.array(one_object(text, schema)))
 
 
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -96,21 +96,18 @@ def state_window_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.state_window_series(_stats(spark, tables_dir), inputs.states(spark, tables_dir))
 
 
-def stats_quarantine(
-    spark: SparkSession, tables_dir: str, out: str | None = None, passed_out: str | None = None
-) -> DataFrame:
-    """Write stats messages with missing fields or impossible windows to a quarantine table.
+def stats_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Split stats messages into rows for the rollup and a quarantine table.
 
-    With ``passed_out`` the decoded rows of the other messages are written
-    there, for the rollup.
+    Under ``out``, ``quarantine`` gets messages with missing fields or impossible
+    windows, which are returned, and ``passed`` the decoded rows of the others.
     """
     rows = _stats_with_text(spark, tables_dir, defaults=False)
     passed, failed = quality.split_stats_quarantine(rows, inputs.states(spark, tables_dir))
     out = out or job_folder(spark, "stats-quarantine")
-    failed.write.mode("overwrite").parquet(out)
-    if passed_out:
-        passed.write.mode("overwrite").parquet(passed_out)
-    return spark.read.parquet(out)
+    failed.write.parquet(f"{out}/quarantine")
+    passed.write.parquet(f"{out}/passed")
+    return spark.read.schema(failed.schema).parquet(f"{out}/quarantine")
 
 
 def _with_payload_key(spark, tables_dir):

@@ -28,6 +28,10 @@ def test_login_quarantine_reasons(spark):
         ('{"timestamp": 17}\r\n', None),
         ('{"timestamp": 17}{"timestamp": 18}', "not_object"),
         ('{"timestamp": "17"} trailing', "not_object"),
+        ('{"timestamp": 17}}', "not_object"),
+        ('{"timestamp": 17}]', "not_object"),
+        ('{"timestamp": 17}, {"timestamp": 18}', "not_object"),
+        ("{'timestamp': 17}", "not_object"),
         ('{"timestamp": "1704067205"}', "bad_timestamp"),
         ('{"timestamp": 1704067205.5}', "bad_timestamp"),
         ('{"timestamp": 99999999999999999999}', "bad_timestamp"),

@@ -31,6 +31,11 @@ CLEANING_CASES = [
     (None, '{"locale":"UNK"}'),
     ("", '{"locale":"UNK"}'),
     ('[{"user_id":"u9"}]', '{"locale":"UNK"}'),
+    ('{"locale":"CA"} and more', '{"locale":"UNK"}'),
+    ('{"locale":"CA"}{"locale":"TX"}', '{"locale":"UNK"}'),
+    ('{"locale":"CA"}]', '{"locale":"UNK"}'),
+    ("{'locale':'CA'}", '{"locale":"UNK"}'),
+    (' {"locale":"CA"}\r\n', '{"locale":"CA"}'),
 ]
 
 
