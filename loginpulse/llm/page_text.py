@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 HIDDEN = frozenset("head title script style template noscript iframe object svg math textarea select".split())
 
 #: Elements that hold something other than the article.
-FRAME = frozenset("nav header footer aside form menu dialog button".split())
+FRAME = frozenset("nav header footer aside menu dialog button".split())
+
+#: Elements that an opening tag of the same kind closes, up to the list or table around them.
+SIBLINGS = {name: group for group in (("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("option",)) for name in group}
+SIBLINGS["tr"] = ("tr", "td", "th")
+AROUND = frozenset("ul ol menu dl table article section nav aside blockquote select".split())
+
+#: What may stand in a page's head; anything else ends it.
+IN_HEAD = frozenset("title script style template noscript base link meta object".split())
 
 #: Elements that run within a line; all others end a block.
 INLINE = frozenset(
@@ -31,11 +39,13 @@ INLINE = frozenset(
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Words in an element's class, id or role that name something other than the article.
+#: Names in an element's class, id or role that stand for something other than the article.  A layout that
+#: "has-sidebar" or is "sidebar-layout" isn't one.
 FRAME_NAMES = re.compile(
-    r"(?<![a-z])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
+    r"(?<!\S)(?!(?:has|with|without|no|is|not)[-_])(?:\w+[-_])*?(ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|pager|popup|promo\w*|related|replies|"
-    r"reply|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
+    r"reply|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?![a-z])(?!\S*[-_](?:layout|page|wrapper|container|enabled)(?!\S))"
 )
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -49,10 +59,11 @@ class Block(NamedTuple):
     heading: bool
 
 
-#: Comments, elements whose content is no markup, declarations, and tags with their name and attributes.
+#: Comments, elements whose content is no markup, declarations, and tags with their name and attributes.  A tag that
+#: never closes ends at the next one and counts as text, so reading takes time in proportion to the page's length.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|title|textarea)\b.*?(?:</\1[^>]*>|\Z)|<[!?][^>]*>|"""
-    r"""<(/?[a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|title|textarea)\b.*?(?:</\1[^<>]*>|\Z)|<[!?][^<>]*>|"""
+    r"""<(/?[a-z][^\s/<>]*)((?>(?:[^<>"']++|"[^"]*"|'[^']*')*))>""",
     re.IGNORECASE | re.DOTALL,
 )
 
@@ -65,31 +76,37 @@ class _Element(NamedTuple):
     hidden: bool = False
     in_frame: bool = False
     in_article: bool = False
+    #: Numbers of the elements around that only seem to be beside the article, by their name or as a form.
+    doubtful: tuple[int, ...] = ()
 
 
-def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
-    in_article = parent.in_article or tag in ("article", "main")
-    # An article's own header holds its headline.
-    framed = tag in FRAME and not (tag == "header" and in_article)
-    hidden = tag in HIDDEN
+def _opened(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
+    hidden, named = tag in HIDDEN, False
     if attributes and not attributes.isspace():
         hidden = hidden or HIDDEN_ATTRIBUTE.search(attributes) is not None
-        if tag not in ("html", "body", "article", "main"):
-            names = " ".join(NAMES.findall(attributes)).lower()
-            framed = framed or FRAME_NAMES.search(names) is not None
-    return _Element(tag, parent.hidden or hidden, parent.in_frame or framed, in_article)
+        # A heading's id repeats its words, whatever they are.
+        if tag not in ("html", "body", "main") and tag not in HEADINGS:
+            names = " ".join(name.strip("\"'") for name in NAMES.findall(attributes)).lower()
+            named = FRAME_NAMES.search(names) is not None
+    in_article = parent.in_article or tag == "main" or (tag == "article" and not named)
+    # An article's own header holds its headline.
+    framed = tag in FRAME and not (tag == "header" and in_article)
+    doubtful = (*parent.doubtful, number) if named or tag == "form" else parent.doubtful
+    return _Element(tag, parent.hidden or hidden, parent.in_frame or framed, in_article, doubtful)
 
 
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with white space inside each made single spaces.
 
-    Unclosed and stray tags are put up with, as browsers do.
+    Unclosed and stray tags are put up with, as browsers do.  An element that holds
+    the page's first article isn't beside it, whatever its name.
     """
-    blocks: list[Block] = []
+    blocks: list[tuple[Block, tuple[int, ...]]] = []
+    around_article: set[int] = set()
     stack = [_Element("")]
     text: list[str] = []
     links: list[str] = []
-    in_link = False
+    in_link = seen_article = False
 
     def end_block() -> None:
         words = unescape("".join(text)).split()
@@ -97,7 +114,7 @@ def text_blocks(html: str) -> list[Block]:
             here = stack[-1]
             heading = any(element.tag in HEADINGS for element in stack[-2:])
             link_words = len(unescape(" ".join(links)).split())
-            blocks.append(Block(" ".join(words), link_words, here.in_frame, here.in_article, heading))
+            blocks.append((Block(" ".join(words), link_words, here.in_frame, here.in_article, heading), here.doubtful))
         text.clear()
         links.clear()
 
@@ -121,9 +138,21 @@ def text_blocks(html: str) -> list[Block]:
             continue
         if tag == name:
             in_link = False
-            if stack[-1].tag == "p":
+            if stack[-1].tag == "p" or (stack[-1].tag == "head" and tag not in IN_HEAD):
                 stack.pop()
-            stack.append(_opened(tag, markup[3], stack[-1]))
+            for depth in range(len(stack) - 1, 0, -1) if tag in SIBLINGS else ():
+                if stack[depth].tag in SIBLINGS[tag]:
+                    del stack[depth:]
+                    break
+                if stack[depth].tag in AROUND:
+                    break
+            element = _opened(tag, markup[3], stack[-1], markup.start())
+            if not seen_article and (element.in_article or tag == "h1"):
+                # A headline alone may also be the site's name, so it only speaks for forms.
+                around = stack[-1].doubtful if element.in_article else [e.doubtful[-1] for e in stack if e.tag == "form"]
+                around_article.update(around)
+                seen_article = element.in_article
+            stack.append(element)
             continue
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag == name:
@@ -132,7 +161,7 @@ def text_blocks(html: str) -> list[Block]:
     if not stack[-1].hidden:
         text.append(html[at:])
     end_block()
-    return blocks
+    return [block._replace(in_frame=block.in_frame or not around_article.issuperset(doubtful)) for block, doubtful in blocks]
 
 
 #: What the tree looks at: words and link density of the block before, the block itself and the one after it.

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,32 @@ def test_odd_markup(page, text):
     assert main_text(page, TREE) == text
 
 
+LONG = " ".join(["word"] * 60)
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f'<div class="has-sidebar"><article><p>{LONG}</p></article><div class="sidebar">More</div></div>', LONG),
+        (f'<div id="sidebar-page"><div class="widget"><main><p>{LONG}</p></main></div><div class="site-footer">Us</div></div>', LONG),
+        (f'<body><form id="aspnet"><h1>Head line</h1><div>{LONG}</div><div>{LONG}</div></form>', f"Head line\n{LONG}\n{LONG}"),
+        (f"<html><head><title>T</title><meta name=a><body><article><p>{LONG}</article>", LONG),
+        ('<article><h2 id="related-work">Related work</h2><p>text</p><h2 id="social-effects">Effects</h2></article>', "Related work\ntext\nEffects"),
+        ("<article><ul><li>one<li class=ad>Buy<li>two</ul><p>three</p></article>", "one\ntwo\nthree"),
+        ('<article><p>text</p></article><section id="comments"><article>Nice</article><article class="comment">Yes</article></section>', "text"),
+    ],
+)
+def test_common_layouts(page, text):
+    assert main_text(page, TREE) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a href='x", '<div class="', "<!", "</script", "<script>a</script ", "< ", "<li>", "<b/"])
+def test_broken_markup_takes_time_in_proportion(piece):
+    started = time.process_time()
+    main_text("<article>" + piece * 100_000, TREE)
+    assert time.process_time() - started < 5
+
+
 def test_pages_without_an_article_element():
     long_text = " ".join(["word"] * 60)
     page = f"<body><div><a>Home</a> <a>News</a></div><div>{long_text}</div><div>{long_text}</div><div><a>Next</a></div></body>"
