@@ -100,7 +100,7 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs`` chosen for the mixture, with a column ``epoch``.
+    """The rows of ``docs`` chosen for the mixture, with a column ``epoch``, which replaces one of that name.
 
     ``levels`` are the tree's columns from the root down; null is a value of its
     own, equal to the empty text.  ``weights`` maps nodes such as ``web`` or
@@ -163,5 +163,5 @@ def mix(
     return (
         doc.where(copies > 0)
         .withColumn("_epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
-        .select(*[F.col("_doc")[c].alias(c) for c in docs.columns], F.col("_epoch").alias("epoch"))
+        .select(*[F.col("_doc")[c].alias(c) for c in docs.columns if c != "epoch"], F.col("_epoch").alias("epoch"))
     )

@@ -195,6 +195,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
 
     Positions count characters, and the end is exclusive.  Matches of one rule
     don't overlap; those of different rules may.  Null and empty texts have none.
+    The column replaces one of the same name.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
 

@@ -3,12 +3,14 @@
 Texts repeat most of their words, so each batch is cut at spaces, every distinct
 word is tokenized once, and the ids of a text are put together from its words.
 That is exact for tokenizers that ignore case, drop white space and never join
-letters with what a space or a mark parts from them.
+letters with what a space or a mark parts from them.  The few texts for which it
+isn't go through the tokenizer whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +32,9 @@ class WordTokens:
         # Spark runs a worker on each core; more threads in each only wait for one another.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # These reach beyond words: a special token may hold marks, and a dotted capital I joins the mark after it.
+        self._as_one = "|".join(re.escape(part) for part in [*special, "\u0130"])
         self._forget()
 
     def _forget(self) -> None:
@@ -55,7 +59,18 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and where each text's ids end in it."""
-        texts = pc.replace_substring(pc.ascii_lower(texts.fill_null("")), "\n", " ")
+        texts = texts.fill_null("")
+        as_one = pc.match_substring_regex(texts, self._as_one)
+        ids, ends = self._by_words(pc.if_else(as_one, "", texts))
+        if not pc.any(as_one).as_py():
+            return ids, ends
+        parts = np.split(ids, ends[:-1])
+        for i in np.flatnonzero(as_one.to_numpy(zero_copy_only=False)):
+            parts[i] = np.array(self._tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(parts), np.cumsum([len(part) for part in parts])
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
         # A letter never shares a token with the mark after it, and "word," is then known as "word".
         words = pc.split_pattern(pc.replace_substring_regex(texts, r"(\pL)([.,!?*#$%&|;:)])", r"\1 \2"), " ")
         coded = words.flatten().dictionary_encode()

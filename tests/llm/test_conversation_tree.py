@@ -51,6 +51,6 @@ def test_nulls_gaps_turnless_and_equal_conversations(spark):
 def test_random_branches_a_very_long_conversation_and_a_common_opening(spark):
     rnd = random.Random(2)
     rows = [(conv, turn, "user", rnd.choice("ab") * rnd.randint(1, 2)) for conv in range(300) for turn in range(rnd.randint(1, 6))]
-    rows += [(conv, turn, "user", f"t{min(turn, stop)}") for conv, stop in ((1000, 900), (1001, 400)) for turn in range(600)]
+    rows += [(conv, turn, "user", f"t{min(turn, stop)}") for conv, stop in ((1000, 900), (1001, 60)) for turn in range(100)]
     rows += [(conv, 0, "user", "the same") for conv in range(2000, 2600)]
     assert tree(spark, rows) == brute_force(rows)

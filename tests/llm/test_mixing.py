@@ -52,3 +52,8 @@ def test_whole_budget_takes_every_document_and_seeds_differ(spark):
 
 def test_empty_table(spark):
     assert mix(documents(spark, ["a"]).drop("epoch").limit(0), ["lang", "source"], {}).count() == 0
+
+
+def test_a_column_named_epoch_is_replaced(spark):
+    docs = documents(spark, ["a b"])
+    assert "epoch" in docs.columns and [row.epoch for row in mix(docs, ["lang"], {}).collect()] == [0]

@@ -12,7 +12,7 @@ from loginpulse.llm.packing import best_fit, pack
 from loginpulse.llm.tokens import WordTokens
 from tests.llm.helpers import documents, prose
 
-TEXTS = [None, "", "a", "a", prose(1, 30), prose(2, 400), prose(3, 5000), "Don't <|endoftext|> É́ ΣΑΣ. 漢字 1,2...", "x" * 30_000, " \n\t "]
+TEXTS = [None, "", "a", "a", prose(1, 30), prose(2, 400), prose(3, 5000), "Don't <|endoftext|> É́ ΣΑΣ. 漢字 1,2...", "x" * 30_000, " \n\t ", "BELEDİYESİ, İ. i̇!"]
 
 
 def one_by_one(lengths, capacity):
@@ -42,7 +42,6 @@ def test_runs_pack_like_single_pieces(seed):
 
 def test_pieces_fill_sequences_without_gaps(spark):
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     docs = documents(spark, TEXTS * 2)
     rows = pack(docs, tokenizer_file(), capacity=256, with_ids=True).collect()
     found, sequences = defaultdict(list), defaultdict(list)
@@ -74,3 +73,12 @@ def test_words_are_forgotten_and_learnt_again(monkeypatch):
     texts = pa.array([prose(seed, 40) for seed in range(6)])
     whole = [words.encode(texts.slice(i, 1))[0].tolist() for i in range(6)]
     assert whole == [WordTokens(tokenizer_file()).encode(texts.slice(i, 1))[0].tolist() for i in range(6)]
+
+
+def test_ids_equal_the_plain_tokenizers_on_random_text():
+    rng = random.Random(9)
+    marks = list("abZ éÉßİı.,!?|<>&'-_0٣漢\u0301\u200d\n\t") + ["<|endoftext|>", "the ", "don't "]
+    texts = ["".join(rng.choices(marks, k=rng.randint(0, 30))) for _ in range(3000)]
+    ids, ends = WordTokens(tokenizer_file()).encode(pa.array(texts))
+    plain = Tokenizer.from_file(tokenizer_file())
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
