@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,15 +85,19 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.large_binary())):
         texts.setdefault("und" if lang is None else lang, []).append(text.as_py() or b"")
     for lang, parts in texts.items():
-        joined = b"\n".join(parts).translate(_LOWER)
-        start = 0
-        while start < len(joined):
-            stop = len(joined)
-            if stop - start > PART_BYTES:
-                # A part ends with a line, or with the next one if that is longer.
-                stop = joined.rfind(b"\n", start, start + PART_BYTES) + 1 or joined.find(b"\n", start + PART_BYTES) + 1 or stop
-            yield lang, joined[start:stop]
-            start = stop
+        for part in text_parts(b"\n".join(parts).translate(_LOWER)):
+            yield lang, part
+
+
+def text_parts(text: bytes, size: int = PART_BYTES) -> Iterator[bytes]:
+    """``text`` in parts that end with a line, of ``size`` bytes at most unless one line is longer."""
+    start = 0
+    while start < len(text):
+        stop = len(text)
+        if stop - start > size:
+            stop = text.rfind(b"\n", start, start + size) + 1 or text.find(b"\n", start + size) + 1 or stop
+        yield text[start:stop]
+        start = stop
 
 
 def _sequence(hashes: np.ndarray, lang: str, words: int) -> np.ndarray:
@@ -205,8 +210,11 @@ def _bit_table(survivors: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _exact_counts(table, max_words: int):
-    """Counts of surviving words and of phrases made of surviving pairs, with their text."""
+def _exact_counts(table, max_words: int, parts: int):
+    """Counts of surviving words and of phrases made of surviving pairs, with their text.
+
+    Each text part gives one row for each hash partition, with all its phrases.
+    """
 
     def survives(keys: np.ndarray) -> np.ndarray:
         place = keys % np.uint64(BITS)
@@ -217,25 +225,46 @@ def _exact_counts(table, max_words: int):
         for batch in batches:
             for lang, text in _by_language(batch):
                 hashes, starts, ends, limits = scanner.words(text)
-                phrases, counts = [None], [len(hashes)]
+                # The phrase without words stands for all of them.
+                phrases, counts, owners = [b""], [np.array([len(hashes)])], [np.zeros(1, np.int64)]
                 paired = survives(_sequence(hashes, lang, 2)) & (limits[1:] == limits[:-1])
                 fits = np.ones(len(hashes), bool)
                 for words in range(1, max_words + 1):
                     if words > 1:
                         fits = fits[: max(len(hashes) - words + 1, 0)] & paired[words - 2 :]
                     at = np.flatnonzero(survives(_sequence(hashes, lang, 1)) if words == 1 else fits)
-                    _, first, times = np.unique(_sequence(hashes, lang, words)[at], return_index=True, return_counts=True)
+                    keys, first, times = np.unique(_sequence(hashes, lang, words)[at], return_index=True, return_counts=True)
                     at = at[first]
                     phrases += [b" ".join(text[s:e].split()) for s, e in zip(starts[at].tolist(), ends[at + words - 1].tolist())]
-                    counts += times.tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
-                    ["lang", "phrase", "n"],
-                )
+                    counts.append(times)
+                    owners.append((keys % np.uint64(parts)).astype(np.int64))
+                counts, owner = np.concatenate(counts), np.concatenate(owners)
+                order = np.argsort(owner, kind="stable")
+                rows = [
+                    (int(owner[at[0]]), b"\n".join([phrases[i] for i in at.tolist()]), counts[at].astype(np.int64).tobytes())
+                    for at in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1)
+                ]
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), *columns], ["lang", "part", "phrases", "counts"])
 
     return count
 
 
+def _added_up(threshold: int):
+    """The phrases of one hash partition that reach the threshold, over all texts of a language."""
+
+    def add(table: pa.Table) -> pa.Table:
+        phrases = [phrase for row in table.column("phrases") for phrase in row.as_py().split(b"\n")]
+        counts = np.concatenate([np.frombuffer(row.as_py(), np.int64) for row in table.column("counts")])
+        found = pa.table({"phrase": pa.array(phrases, pa.binary()), "n": counts}).group_by("phrase").aggregate([("n", "sum")])
+        found = found.filter(pc.or_(pc.greater_equal(found["n_sum"], threshold), pc.equal(found["phrase"], b"")))
+        lang = pa.array([table.column("lang")[0].as_py()] * len(found), pa.string())
+        text = found["phrase"].cast(pa.string())
+        return pa.table({"lang": lang, "phrase": pc.if_else(pc.equal(text, ""), None, text), "n": found["n_sum"]})
+
+    return add
+
+
 def phrase_counts(docs: DataFrame, threshold: int, max_words: int = MAX_WORDS) -> DataFrame:
     """Exact counts, per language, of all words and phrases that occur ``threshold`` times or more.
 
@@ -248,8 +277,8 @@ def phrase_counts(docs: DataFrame, threshold: int, max_words: int = MAX_WORDS) -
     packed = texts.mapInArrow(_packed_counts(parts), "part int, keys binary, counts binary")
     survivors = packed.repartition(parts, "part").mapInArrow(_survivors(threshold), "place bigint")
     table = spark.sparkContext.broadcast(_bit_table(survivors))
-    counted = texts.mapInArrow(_exact_counts(table, max_words), "lang string, phrase string, n bigint")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= threshold) | F.col("phrase").isNull())
+    counted = texts.mapInArrow(_exact_counts(table, max_words, parts), "lang string, part int, phrases binary, counts binary")
+    return counted.groupBy("lang", "part").applyInArrow(_added_up(threshold), "lang string, phrase string, n bigint")
 
 
 def collocations(docs: DataFrame, threshold: int = 100, top: int = 2000, max_words: int = MAX_WORDS) -> DataFrame:
