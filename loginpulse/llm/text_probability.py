@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loginpulse.llm.collocations import Scanner, _mix
+from loginpulse.llm.collocations import Scanner, _mix, text_parts
 from loginpulse.sources.workspace import saved
 
 #: Bytes of context.  With the byte they predict, they must fit into 63 bits.
@@ -39,6 +39,10 @@ _KIND[ord(" ")], _KIND[ord("\n")] = 0, 1
 _LOWER = bytes(range(256)).lower()
 _END = np.uint64(1)  # the token at the end of each text
 _ONE = np.uint64(1)
+_SCANNER = Scanner(_KIND)
+
+#: A block's sequences are looked up so many at a time.
+_AT_ONCE = 1 << 20
 
 
 def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,17 +80,23 @@ class Block:
         self.ids, self.held_out = row["ids"], np.array(row["held_out"])
         sizes = np.array(row["sizes"])
         self.ends = np.cumsum(sizes)
-        data = np.frombuffer(pa.decompress(row["text"], int(self.ends[-1]), "zstd", asbytes=True), np.uint8)
-        hashes, starts, _, _ = Scanner(_KIND).words(data.tobytes())
-        word_docs = np.searchsorted(self.ends, starts, "right")
-        docs = np.arange(len(sizes))
+        text = pa.decompress(row["text"], int(self.ends[-1]), "zstd", asbytes=True)
+        found, at = [], 0
+        for part in text_parts(text):
+            hashes, starts, _, _ = _SCANNER.words(part)
+            found.append((hashes >> _ONE, np.searchsorted(self.ends, starts + at, "right")))
+            at += len(part)
+        hashes, word_docs = (np.concatenate(arrays) for arrays in zip(*found))
+        docs = np.arange(len(sizes), dtype=np.int32)
+        data = np.frombuffer(text, np.uint8)
         sequences = np.zeros(len(data) - ORDER, np.uint64)
         for step in range(ORDER + 1):
-            sequences = (sequences << np.uint64(8)) | data[step : step + len(sequences)]
+            sequences <<= np.uint64(8)
+            sequences |= data[step : step + len(sequences)]
         scored = np.ones(len(data), bool)
         scored[((self.ends - sizes)[:, None] + np.arange(ORDER)).ravel()] = False
         self.keys = {
-            _WORDS: (np.concatenate([hashes >> _ONE, np.full(len(docs), _END)]), np.concatenate([word_docs, docs])),
+            _WORDS: (np.concatenate([hashes, np.full(len(docs), _END)]), np.concatenate([word_docs, docs])),
             _BYTES: (sequences[scored[ORDER:]], np.repeat(docs, sizes - ORDER)),
         }
 
@@ -98,34 +108,45 @@ class Block:
 def _questions(parts: int):
     """Distinct keys of each block, with their counts in training texts, for every owner."""
 
+    def asked(row: dict) -> pa.RecordBatch:
+        block, out = Block(row), []
+        for kind in list(block.keys):
+            keys, docs = block.keys.pop(kind)
+            marked = keys << _ONE
+            marked |= block.held_out[docs]
+            del keys, docs
+            marked.sort()
+            found = marked >> _ONE
+            first = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+            counts = np.add.reduceat((marked & _ONE == 0).astype(np.uint32), first).astype(np.uint32)
+            found = found[first]
+            owner = block.owners(kind, found, parts)
+            order = np.argsort(owner, kind="stable")
+            cuts = np.searchsorted(owner[order], np.arange(1, parts, dtype=np.uint64))
+            for part, at in enumerate(np.split(order, cuts)):
+                out.append((row["block"], kind, part, found[at].tobytes(), counts[at].tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*out)], ["block", "kind", "part", "keys", "counts"])
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block, out = Block(row), []
-                for kind, (keys, docs) in block.keys.items():
-                    marked = np.sort((keys << _ONE) | block.held_out[docs].astype(np.uint64))
-                    found = marked >> _ONE
-                    first = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
-                    counts = np.add.reduceat((marked & _ONE) ^ _ONE, first).astype(np.uint32)
-                    found = found[first]
-                    owner = block.owners(kind, found, parts)
-                    order = np.argsort(owner, kind="stable")
-                    cuts = np.searchsorted(owner[order], np.arange(1, parts, dtype=np.uint64))
-                    for part, at in enumerate(np.split(order, cuts)):
-                        out.append((row["block"], kind, part, found[at].tobytes(), counts[at].tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*out)], ["block", "kind", "part", "keys", "counts"])
+                yield asked(row)  # a function of its own, so that a block is gone before the next one comes
 
     return ask
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each byte follows each other in the training texts."""
+
+    def of_block(row: dict) -> np.ndarray:
+        block = Block(row)
+        keys, docs = block.keys[_BYTES]
+        return np.bincount((keys & np.uint64(0xFFFF)).astype(np.int32)[~block.held_out[docs]], minlength=1 << 16)
+
     counts = np.zeros(1 << 16, np.int64)
     for batch in batches:
         for row in batch.to_pylist():
-            block = Block(row)
-            keys, docs = block.keys[_BYTES]
-            counts += np.bincount((keys[~block.held_out[docs]] & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16)
+            counts += of_block(row)
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["pair", "n"])
 
@@ -220,15 +241,19 @@ def _scores(parts: int):
         docs = len(block.ids)
         sums = {}
         for kind, (keys, of) in block.keys.items():
-            found, places = np.unique(keys, return_inverse=True)
+            found = np.unique(keys)
             order = np.argsort(block.owners(kind, found, parts), kind="stable")
             mine = sorted((row["part"], row["answers"], row["tokens"], row["distinct"]) for row in answers.to_pylist() if row["kind"] == kind)
             values = np.zeros(len(found))
             values[order] = np.concatenate([np.frombuffer(row[1], np.float64 if kind == _WORDS else np.float32) for row in mine])
-            sums[kind] = np.bincount(of, values[places], docs)
+            sums[kind], known = np.zeros(docs), np.zeros(docs, np.int64)
+            for start in range(0, len(keys), _AT_ONCE):
+                those = slice(start, start + _AT_ONCE)
+                answered = values[np.searchsorted(found, keys[those])]
+                sums[kind] += np.bincount(of[those], answered, docs)
+                known += np.bincount(of[those][answered > 0], minlength=docs)
             if kind == _WORDS:
-                n_tokens = np.bincount(of, minlength=docs)
-                n_known = np.bincount(of[values[places] > 0], minlength=docs)
+                n_tokens, n_known = np.bincount(of, minlength=docs), known
                 tokens, distinct = sum(row[2] for row in mine), sum(row[3] for row in mine)
         return pa.table({
             "doc_id": pa.array(block.ids, pa.int64()), "held_out": pa.array(block.held_out), "n_tokens": n_tokens, "n_known": n_known,
