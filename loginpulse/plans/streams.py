@@ -21,6 +21,7 @@ from loginpulse.sources.workspace import job_folder
 from loginpulse.streaming import jobs
 from loginpulse.streaming.daily import DailyTables, start_daily_login_rollup
 from loginpulse.streaming.jobs import DashboardTables, Trigger
+from loginpulse.streaming.owners import OwnerTables, start_device_owners
 from loginpulse.streaming.snapshots import read_snapshot
 
 
@@ -208,6 +209,15 @@ def daily_login_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.counts.read(spark)
 
 
+def device_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which user had each device from when until when, corrected as late logins arrive."""
+    work = job_folder(spark, "device-owners")
+    tables = OwnerTables(f"{work}/tables")
+    source = _by_arrival(spark, tables_dir, inputs.CLEAN_HISTORY, work)
+    _run(start_device_owners(spark, source, tables, f"{work}/checkpoint"))
+    return tables.stays.read(spark).drop("bucket")
+
+
 def dashboard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's totals after a stop and restart of its stream: one row."""
     work = job_folder(spark, "dashboard-totals")

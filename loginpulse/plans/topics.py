@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginpulse.functions.times import epoch_to_timestamp
-from loginpulse.operators import quality, topics
+from loginpulse.operators import catalog, quality, topics
 from loginpulse.plans import inputs
 
 
@@ -17,6 +17,11 @@ def topic_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.topic_catalog(inputs.all_topics(spark, tables_dir))
 
 
+def payload_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields found in the payloads of all topics and the login history, with their types."""
+    return catalog.payload_catalog(inputs.all_topics(spark, tables_dir, (*inputs.TOPICS, inputs.CLEAN_HISTORY)))
+
+
 def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset and broker-time ranges per topic partition."""
     return topics.partition_offsets(inputs.all_topics(spark, tables_dir))
