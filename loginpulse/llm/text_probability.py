@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from loginpulse.llm.collocations import Scanner, _mix, text_parts
 from loginpulse.sources.workspace import saved
 
-#: Bytes of context.  With the byte they predict, they must fit into 63 bits.
+#: Bytes of context.  With the byte they predict and a text's place in its block, they must fit into 64 bits.
 ORDER = 5
 
-#: Texts are put together to blocks of this size or more.
+#: Texts are put together to blocks of this size or more, or of this many texts.
 BLOCK_BYTES = 1 << 23
+BLOCK_TEXTS = 1 << 16
 
 _WORDS, _BYTES = 0, 1
 _KIND = np.full(256, 2, np.uint8)
@@ -40,9 +41,7 @@ _LOWER = bytes(range(256)).lower()
 _END = np.uint64(1)  # the token at the end of each text
 _ONE = np.uint64(1)
 _SCANNER = Scanner(_KIND)
-
-#: A block's sequences are looked up so many at a time.
-_AT_ONCE = 1 << 20
+_PLACE_BITS = np.uint64(BLOCK_TEXTS.bit_length() - 1)
 
 
 def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +65,7 @@ def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.append(bool(is_held))
             texts.append(b"\n" * ORDER + words + b"\n")
             size += len(texts[-1])
-            if size >= BLOCK_BYTES:
+            if size >= BLOCK_BYTES or len(ids) == BLOCK_TEXTS:
                 yield block()
                 ids, held, texts, size, made = [], [], [], 0, made + 1
     if ids:
@@ -79,30 +78,37 @@ class Block:
     def __init__(self, row: dict) -> None:
         self.ids, self.held_out = row["ids"], np.array(row["held_out"])
         sizes = np.array(row["sizes"])
-        self.ends = np.cumsum(sizes)
-        text = pa.decompress(row["text"], int(self.ends[-1]), "zstd", asbytes=True)
+        self.sizes, self.ends = sizes, np.cumsum(sizes)
+        self.text = pa.decompress(row["text"], int(self.ends[-1]), "zstd", asbytes=True)
+
+    def keys(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every token or byte sequence, and the place of its text in the block."""
+        return self._words() if kind == _WORDS else self._sequences()
+
+    def _words(self) -> tuple[np.ndarray, np.ndarray]:
         found, at = [], 0
-        for part in text_parts(text):
+        for part in text_parts(self.text):
             hashes, starts, _, _ = _SCANNER.words(part)
             found.append((hashes >> _ONE, np.searchsorted(self.ends, starts + at, "right")))
             at += len(part)
         hashes, word_docs = (np.concatenate(arrays) for arrays in zip(*found))
-        docs = np.arange(len(sizes), dtype=np.int32)
-        data = np.frombuffer(text, np.uint8)
+        docs = np.arange(len(self.sizes), dtype=np.int32)
+        return np.concatenate([hashes, np.full(len(docs), _END)]), np.concatenate([word_docs, docs])
+
+    def _sequences(self) -> tuple[np.ndarray, np.ndarray]:
+        data = np.frombuffer(self.text, np.uint8)
         sequences = np.zeros(len(data) - ORDER, np.uint64)
         for step in range(ORDER + 1):
             sequences <<= np.uint64(8)
             sequences |= data[step : step + len(sequences)]
         scored = np.ones(len(data), bool)
-        scored[((self.ends - sizes)[:, None] + np.arange(ORDER)).ravel()] = False
-        self.keys = {
-            _WORDS: (np.concatenate([hashes, np.full(len(docs), _END)]), np.concatenate([word_docs, docs])),
-            _BYTES: (sequences[scored[ORDER:]], np.repeat(docs, sizes - ORDER)),
-        }
+        scored[((self.ends - self.sizes)[:, None] + np.arange(ORDER)).ravel()] = False
+        return sequences[scored[ORDER:]], np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes - ORDER)
 
     def owners(self, kind: int, keys: np.ndarray, parts: int) -> np.ndarray:
         """The part that owns each key: for byte sequences, by the last two bytes of context."""
-        return _mix(keys if kind == _WORDS else (keys >> np.uint64(8)) & np.uint64(0xFFFF)) % np.uint64(parts)
+        owner = _mix(keys if kind == _WORDS else (keys >> np.uint64(8)) & np.uint64(0xFFFF)) % np.uint64(parts)
+        return owner.astype(np.uint16) if parts <= 1 << 16 else owner  # small numbers are sorted in linear time
 
 
 def _questions(parts: int):
@@ -110,8 +116,8 @@ def _questions(parts: int):
 
     def asked(row: dict) -> pa.RecordBatch:
         block, out = Block(row), []
-        for kind in list(block.keys):
-            keys, docs = block.keys.pop(kind)
+        for kind in (_WORDS, _BYTES):
+            keys, docs = block.keys(kind)
             marked = keys << _ONE
             marked |= block.held_out[docs]
             del keys, docs
@@ -122,7 +128,7 @@ def _questions(parts: int):
             found = found[first]
             owner = block.owners(kind, found, parts)
             order = np.argsort(owner, kind="stable")
-            cuts = np.searchsorted(owner[order], np.arange(1, parts, dtype=np.uint64))
+            cuts = np.searchsorted(owner[order], np.arange(1, parts, dtype=owner.dtype))
             for part, at in enumerate(np.split(order, cuts)):
                 out.append((row["block"], kind, part, found[at].tobytes(), counts[at].tobytes()))
         return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*out)], ["block", "kind", "part", "keys", "counts"])
@@ -140,7 +146,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def of_block(row: dict) -> np.ndarray:
         block = Block(row)
-        keys, docs = block.keys[_BYTES]
+        keys, docs = block.keys(_BYTES)
         return np.bincount((keys & np.uint64(0xFFFF)).astype(np.int32)[~block.held_out[docs]], minlength=1 << 16)
 
     counts = np.zeros(1 << 16, np.int64)
@@ -240,20 +246,29 @@ def _scores(parts: int):
         block = Block(block_table.to_pylist()[0])
         docs = len(block.ids)
         sums = {}
-        for kind, (keys, of) in block.keys.items():
-            found = np.unique(keys)
+        for kind in (_WORDS, _BYTES):
+            keys, of = block.keys(kind)
+            if kind == _BYTES:
+                # Sequences leave room for the text's place, so that sorting brings both in order at once.
+                keys <<= _PLACE_BITS
+                keys |= of.astype(np.uint64)
+                keys.sort()
+                of = (keys & np.uint64(BLOCK_TEXTS - 1)).astype(np.int32)
+                keys >>= _PLACE_BITS
+            else:
+                order = np.argsort(keys)
+                keys, of = keys[order], of[order]
+            first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            times, found = np.diff(first, append=len(keys)), keys[first]
+            del keys
             order = np.argsort(block.owners(kind, found, parts), kind="stable")
             mine = sorted((row["part"], row["answers"], row["tokens"], row["distinct"]) for row in answers.to_pylist() if row["kind"] == kind)
             values = np.zeros(len(found))
             values[order] = np.concatenate([np.frombuffer(row[1], np.float64 if kind == _WORDS else np.float32) for row in mine])
-            sums[kind], known = np.zeros(docs), np.zeros(docs, np.int64)
-            for start in range(0, len(keys), _AT_ONCE):
-                those = slice(start, start + _AT_ONCE)
-                answered = values[np.searchsorted(found, keys[those])]
-                sums[kind] += np.bincount(of[those], answered, docs)
-                known += np.bincount(of[those][answered > 0], minlength=docs)
+            values = np.repeat(values, times)
+            sums[kind] = np.bincount(of, values, docs)
             if kind == _WORDS:
-                n_tokens, n_known = np.bincount(of, minlength=docs), known
+                n_tokens, n_known = np.bincount(of, minlength=docs), np.bincount(of[values > 0], minlength=docs)
                 tokens, distinct = sum(row[2] for row in mine), sum(row[3] for row in mine)
         return pa.table({
             "doc_id": pa.array(block.ids, pa.int64()), "held_out": pa.array(block.held_out), "n_tokens": n_tokens, "n_known": n_known,
