@@ -207,3 +207,19 @@ def test_dashboard_without_unmapped_locales_or_without_messages(spark):
         topic.deliver(values, topic="logins.stats")
         jobs.start_dashboard_feed(spark, TopicSource.from_folder(topic.folder), states, tables, f"{work}/ck").awaitTermination()
         assert [(r.locale, r.visits) for r in tables.feed(spark).collect()] == [("CA", visits)]
+
+
+def _tables_of_several_files(spark, name, values):
+    """A tables folder whose topic ``name`` is a folder with one file for each value."""
+    tables = _work(spark, "test-tables")
+    topic = FileTopic(f"{tables}/{name}.parquet")
+    for value in values:
+        topic.deliver([value])
+    states = spark.createDataFrame([("CA", "California"), ("TX", "Texas")], "locale string, state_name string")
+    states.write.parquet(f"{tables}/us_states.parquet")
+    return tables
+
+
+def test_dashboard_feed_reads_a_table_of_several_files(spark):
+    tables = _tables_of_several_files(spark, "stats_topic", [stats_value(0, "CA", 2, 3), stats_value(10, "CA", 1, 1), stats_value(10, "ca", 4, 5)])
+    assert sorted(map(tuple, streams.dashboard_feed(spark, tables).collect())) == [("CA", True, 3, 4), ("TX", True, 0, 0), ("ca", False, 4, 5)]
