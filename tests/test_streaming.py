@@ -223,3 +223,10 @@ def _tables_of_several_files(spark, name, values):
 def test_dashboard_feed_reads_a_table_of_several_files(spark):
     tables = _tables_of_several_files(spark, "stats_topic", [stats_value(0, "CA", 2, 3), stats_value(10, "CA", 1, 1), stats_value(10, "ca", 4, 5)])
     assert sorted(map(tuple, streams.dashboard_feed(spark, tables).collect())) == [("CA", True, 3, 4), ("TX", True, 0, 0), ("ca", False, 4, 5)]
+
+
+def test_end_to_end_reads_a_table_of_several_files(spark):
+    logins = [f'{{"user_id":"{user}","locale":"{locale}","device_id":"d-{user}","timestamp":{epoch}}}'
+              for user, locale, epoch in (("u1", "CA", 1772463600), ("u2", "CA", 1772463600), ("u3", "ca", 1772463600), ("u4", "TX", 1772463800))]
+    tables = _tables_of_several_files(spark, "login_topic", logins)
+    assert sorted(map(tuple, streams.end_to_end(spark, tables).collect())) == [("CA", True, 6, 6), ("TX", True, 0, 0), ("ca", False, 3, 3)]
