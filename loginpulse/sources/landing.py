@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Column and folder name of the shares of a topic.
+SHARE = "share"
 
-def land_topic(topic: DataFrame, folder: str, max_records_per_file: int) -> None:
+#: Files that make another share worth a job of its own.
+FILES_PER_SHARE = 10
+
+
+def land_topic(topic: DataFrame, folder: str, max_records_per_file: int, max_shares: int = 1) -> list[str]:
     """Write envelope rows in (partition, offset) order, at most N rows per file.
 
     A file stream reading the folder with ``maxFilesPerTrigger=1`` then sees
@@ -15,13 +21,29 @@ def land_topic(topic: DataFrame, folder: str, max_records_per_file: int) -> None
     range-partitioned into about ``count / N`` parts so files come out close
     to N rows, each a contiguous offset range; the sort happens in parallel,
     never on the driver.
+
+    Returns the folders to read: ``folder`` itself, or up to ``max_shares``
+    folders in it with an even share of the files each, for jobs that read the
+    topic side by side.  A share has about ``FILES_PER_SHARE`` files or more.
     """
     # Range bounds come from a sample, so aim parts at 90 % of the cap; the
     # per-file cap still holds for any part that comes out larger.
     target = max(1, int(max_records_per_file * 0.9))
     files = max(1, -(-topic.count() // target))
-    ordered = topic.repartitionByRange(files, "partition", "offset").sortWithinPartitions("partition", "offset")
-    ordered.write.mode("errorifexists").option("maxRecordsPerFile", int(max_records_per_file)).parquet(folder)
+    shares = min(max_shares, files // FILES_PER_SHARE)
+    order = ["partition", "offset"]
+    parts = topic.repartitionByRange(files, *order)
+    if shares > 1:
+        parts = parts.withColumn(SHARE, F.spark_partition_id() % shares)
+        order = [SHARE, *order]
+    writer = parts.sortWithinPartitions(*order).write.mode("errorifexists").option("maxRecordsPerFile", int(max_records_per_file))
+    if shares <= 1:
+        writer.parquet(folder)
+        return [folder]
+    writer.partitionBy(SHARE).parquet(folder)
+    # Parts without rows leave no files, so a share may be missing.
+    landed = topic.sparkSession.read.schema(parts.schema).parquet(folder).inputFiles()
+    return [f"{folder}/{share}" for share in sorted({file.split("/")[-2] for file in landed})]
 
 
 def midpoint_offsets(offsets: DataFrame) -> dict[int, int]:

@@ -1,5 +1,6 @@
 import os
 import time
+from collections import Counter
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from loginpulse.plans import inputs, streams
+from loginpulse.sources.landing import land_topic
 from loginpulse.sources.topics import TopicSink, TopicSource
 from loginpulse.sources.workspace import job_folder
 from loginpulse.streaming import jobs
@@ -130,6 +132,32 @@ def test_restarted_cleaning_publishes_each_message_once(spark, sf0001):
     assert once.exceptAll(restarted).count() == 0 and restarted.exceptAll(once).count() == 0
 
 
+def test_long_topic_is_cleaned_side_by_side_and_every_instance_restarted(spark, sf0001, monkeypatch):
+    starts = Counter()
+    start = jobs.start_clean_logins
+
+    def counted(spark, source, sink, checkpoint, **kw):
+        starts[checkpoint] += 1
+        return start(spark, source, sink, checkpoint, **kw)
+
+    once = streams.clean_logins(spark, sf0001)
+    monkeypatch.setattr(jobs, "start_clean_logins", counted)
+    restarted = streams.clean_logins_restart(spark, sf0001, batch_size=25)
+    assert list(starts.values()) == [2] * spark.sparkContext.defaultParallelism
+    assert once.exceptAll(restarted).count() == 0 and restarted.exceptAll(once).count() == 0
+
+
+def test_shares_of_a_landed_topic_hold_each_message_once_in_short_files(spark):
+    folder = f"{_work(spark, 'test-shares')}/landed"
+    # All but 100 messages are copies of one, so most parts stay empty.
+    topic = spark.range(1000).select(F.lit(0).alias("partition"), F.greatest(F.col("id"), F.lit(900)).alias("offset"), "id")
+    shares = land_topic(topic, folder, 20, max_shares=5)
+    assert 1 < len(shares) <= 5
+    landed = [spark.read.parquet(share).withColumn("file", F.input_file_name()) for share in shares]
+    assert sorted(r.id for share in landed for r in share.collect()) == list(range(1000))
+    assert max(r["count"] for share in landed for r in share.groupBy("file").count().collect()) <= 20
+
+
 def test_archive_holds_each_message_once_across_restart(spark, sf0001):
     work = _work(spark, "test-archive")
     topic = FileTopic(f"{work}/in")
@@ -173,7 +201,6 @@ def test_state_totals_upsert_equals_batch_totals(spark, sf001):
 
 def test_stats_dedup_stream_equals_batch_across_batches(spark, sf0001):
     from loginpulse.plans.dashboard import stats_dedup
-    from loginpulse.sources.landing import land_topic
     from loginpulse.streaming.snapshots import read_snapshot
 
     work = _work(spark, "test-dedup")
